@@ -78,11 +78,14 @@ def fold_by_key(df: DataFrame, key: str, value_col: str, zero: Callable[[], tupl
                 accs[k] = step(accs[k] if k in accs else zero(), v)
         yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=[key, *acc_fields])
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for row in pdf[acc_fields].itertuples(index=False, name=None):
-            acc = row if acc is None else merge(acc, row)
-        return pd.DataFrame([(pdf[key].iloc[0], *acc)], columns=[key, *acc_fields])
+    def final(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        # All partials of a key sit in one partition after the hash shuffle; they are merged
+        # with one accumulator per key of the partition, like a hash aggregate.
+        merged: dict = {}
+        for pdf in batches:
+            for k, *acc in pdf[[key, *acc_fields]].itertuples(index=False, name=None):
+                merged[k] = tuple(acc) if k not in merged else merge(merged[k], tuple(acc))
+        yield pd.DataFrame([(k, *a) for k, a in merged.items()], columns=[key, *acc_fields])
 
     partials = df.select(key, value_col).mapInPandas(partial, out_schema)
-    return partials.groupBy(key).applyInPandas(final, out_schema)
+    return partials.repartition(key).mapInPandas(final, out_schema)

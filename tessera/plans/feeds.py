@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.records import parse_event_envelopes, parse_log_envelopes, parse_rating_lines
 from tessera.operators.relational import ordered_concat
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def rating_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row with typed ``user_id``, ``movie_id``, ``rating``, the arrival stamp as
     text and ``is_valid``."""
-    return parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    return parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines"), "feed_offset"))
 
 
 def user_rating_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,14 @@ def user_rating_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    env = read_table(spark, data_dir, "envelopes").where(F.col("stream") == "event-feed")
+    env = spread(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "event-feed"),
+                 "shard_id", "seq_no")
     return parse_event_envelopes(env)
 
 
 def envelope_logs_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    env = read_table(spark, data_dir, "envelopes").where(F.col("stream") == "log-feed")
+    env = spread(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "log-feed"),
+                 "shard_id", "seq_no")
     return parse_log_envelopes(env)
 
 

@@ -16,7 +16,7 @@ from tessera.functions.catalog import catalog_id, genre_list, rating_line, ratin
 from tessera.functions.records import parse_rating_lines
 from tessera.operators.ranking import top_k
 from tessera.operators.stats import approx_distinct_by, distinct_counts
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 CATALOG_VIEW = "movie_catalog"
 
@@ -39,7 +39,7 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows of the live rating feed, as ratings (user_id, movie_id, rating, rated_at)."""
-    lines = read_table(spark, data_dir, "rating_lines")
+    lines = spread(read_table(spark, data_dir, "rating_lines"), "feed_offset")
     parsed = parse_rating_lines(lines)
     return parsed.where("is_valid").select("feed_offset", "user_id", "movie_id", "rating", "rated_at")
 
