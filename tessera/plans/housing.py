@@ -35,10 +35,14 @@ def housing_target_correlation(spark: SparkSession, data_dir: str, target: str =
 def housing_sample(spark: SparkSession, data_dir: str, fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """A seeded sample without replacement: a row is kept when a hash of its values and the
     seed falls below ``fraction``, so the same rows come back whatever the partitioning."""
-    h = load_housing(spark, data_dir)
-    cols = numeric_columns(h)
+    return sample_rows(load_housing(spark, data_dir), fraction, seed)
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Numeric columns of the rows whose seeded hash falls below ``fraction``."""
+    cols = numeric_columns(df)
     u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(1 << 30)) / float(1 << 30)
-    return h.where(u < fraction).select(*cols)
+    return df.where(u < fraction).select(*cols)
 
 
 def housing_feature_vectors(spark: SparkSession, data_dir: str,
