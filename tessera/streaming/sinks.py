@@ -128,3 +128,13 @@ def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
         finally:
             batch.unpersist()
     return handle
+
+
+def preview(title: str, rows: int = 10, out: Callable[[str], None] = print) -> Callable[[DataFrame, int], None]:
+    """A monitoring handler: print at most ``rows`` rows of each batch under a title.  The
+    ``limit`` bounds what reaches the driver however large the batch is."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        out(f"--- {title} (batch {batch_id}) ---")
+        for row in batch.limit(rows).collect():
+            out(", ".join("" if v is None else str(v) for v in row))
+    return show
