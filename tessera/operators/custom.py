@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import ship_package
+
 
 def map_rows(df: DataFrame, fn: Callable, input_cols: Sequence[str], return_type: str | T.DataType,
              output_col: str) -> DataFrame:
     """Add ``output_col`` = ``fn(*values)`` for each row."""
+    ship_package(df.sparkSession)
     @F.pandas_udf(return_type)
     def apply(*series: pd.Series) -> pd.Series:
         return pd.Series([fn(*vals) for vals in zip(*series)], dtype="object")
@@ -35,6 +38,7 @@ def map_rows(df: DataFrame, fn: Callable, input_cols: Sequence[str], return_type
 
 def filter_rows(df: DataFrame, predicate: Callable[..., bool], input_cols: Sequence[str]) -> DataFrame:
     """Keep rows for which ``predicate(*values)`` is true."""
+    ship_package(df.sparkSession)
     @F.pandas_udf("boolean")
     def keep(*series: pd.Series) -> pd.Series:
         return pd.Series([bool(predicate(*vals)) for vals in zip(*series)], dtype="bool")
@@ -46,6 +50,7 @@ def explode_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], input_cols:
                  keep_cols: Sequence[str], output_schema: str) -> DataFrame:
     """One output row per tuple that ``fn(*values)`` yields, with ``keep_cols`` copied from the
     input row.  ``output_schema`` names the kept columns followed by the generated ones."""
+    ship_package(df.sparkSession)
     names = [f.name for f in T.DataType.fromDDL(output_schema).fields]
     keep, inputs = list(keep_cols), list(input_cols)
 
@@ -67,6 +72,7 @@ def fold_by_key(df: DataFrame, key: str, value_col: str, zero: Callable[[], tupl
     """``(key, *acc)`` per key: ``step`` folds values into an accumulator that starts at
     ``zero()``, ``merge`` combines two accumulators.  ``acc_schema`` types the accumulator's
     fields (e.g. ``"n long, total double"``)."""
+    ship_package(df.sparkSession)
     acc_fields = [f.name for f in T.DataType.fromDDL(acc_schema).fields]
     key_type = df.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, {acc_schema}"

@@ -137,6 +137,10 @@ def keyed_state(stream: DataFrame, key: str, update: Callable, value_col: str, s
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    from tessera.session import ship_package
+
+    ship_package(stream.sparkSession)
+
     def step(key_tuple, frames, state):
         current = state.get if state.exists else None
         for pdf in frames:
