@@ -367,6 +367,16 @@ SELECT genre, count(*) AS n_ratings, avg(rating) AS mean_rating, count(DISTINCT
 FROM ratings r JOIN g ON r.movie_id = g.catalog_id WHERE r.rating IS NOT NULL GROUP BY genre
 """
 
+RATINGS_TYPED_LOAD_SQL = """
+SELECT user_id, movie_id, rating, rated_at,
+       CASE WHEN regexp_full_match(trim(rated_at), '[+-]?[0-9]+')
+                 AND abs(TRY_CAST(trim(rated_at) AS BIGINT)) <= 253402300799
+            THEN to_timestamp(CAST(trim(rated_at) AS BIGINT))
+            WHEN regexp_full_match(trim(rated_at), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+            THEN timezone('UTC', TRY_CAST(trim(rated_at) AS TIMESTAMP)) END AS rated_ts
+FROM ratings
+"""
+
 RATING_FILE_LINES_SQL = """
 SELECT concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(CAST(movie_id AS VARCHAR), ''),
                  coalesce(CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) || '.0'

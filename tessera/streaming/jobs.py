@@ -7,6 +7,10 @@ time, as the feeds define it: an interval or window is a range of ``arrived_at``
 not depend on how rows fall into micro-batches, and a replay gives the same answer as the live
 run.
 
+Every job takes ``every``: left out, it processes what is available and stops (replays and
+scheduled catch-up runs); given (``"1 hour"``), it starts a live query with one trigger per
+interval and returns while it runs (the returned sink's ``query`` stops it).
+
 Running state lives in the state store behind the checkpoint (RocksDB when the session is built
 with :func:`tessera.session.get_session`), so it is kept for any number of keys and survives a
 restart; a restarted job resumes after the last committed batch.
@@ -23,9 +27,10 @@ from tessera.streaming.sinks import (BatchTableSink, ChangeLogSink, SnapshotSink
                                      run_available)
 
 
-def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | None):
+def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | None,
+           every: str | None = None):
     writer = stream.writeStream.outputMode(mode).foreachBatch(handler)
-    return run_available(writer, checkpoint, name)
+    return run_available(writer, checkpoint, name, every)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -33,13 +38,14 @@ def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | N
 
 
 def parse_with_rejects(parsed: DataFrame, valid_path: str, reject_path: str, checkpoint: str,
-                       reject_cols: Sequence[str] | None = None) -> tuple[BatchTableSink, BatchTableSink]:
+                       reject_cols: Sequence[str] | None = None,
+                       every: str | None = None) -> tuple[BatchTableSink, BatchTableSink]:
     """Store valid rows and reject rows of a parsed stream in two tables, each batch once."""
     valid = BatchTableSink(valid_path, prepare=lambda b: b.where("is_valid"))
     rejects = BatchTableSink(
         reject_path,
         prepare=lambda b: b.where(~F.col("is_valid")).select(*(reject_cols or b.columns)))
-    _start(parsed, "append", fan_out(valid, rejects), checkpoint, None)
+    valid.query = rejects.query = _start(parsed, "append", fan_out(valid, rejects), checkpoint, None, every)
     return valid, rejects
 
 
@@ -48,17 +54,17 @@ def parse_with_rejects(parsed: DataFrame, valid_path: str, reject_path: str, che
 
 
 def running_counts(keyed: DataFrame, keys: Sequence[str], snapshot_path: str, checkpoint: str,
-                   name: str | None = None) -> SnapshotSink:
+                   name: str | None = None, every: str | None = None) -> SnapshotSink:
     """All-time row count per key, the complete table emitted on every trigger (unchanged keys
     included) and snapshotted under the batch id."""
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     sink = SnapshotSink(snapshot_path)
-    _start(counts, "complete", sink, checkpoint, name)
+    sink.query = _start(counts, "complete", sink, checkpoint, name, every)
     return sink
 
 
 def interval_counts(keyed: DataFrame, keys: Sequence[str], interval: str, log_path: str,
-                    checkpoint: str, slide: str | None = None) -> ChangeLogSink:
+                    checkpoint: str, slide: str | None = None, every: str | None = None) -> ChangeLogSink:
     """Row count per arrival window and key, in update mode: each batch writes only the windows
     it changed.  ``slide`` makes the windows overlap."""
     w = F.window("arrived_at", interval, slide) if slide else F.window("arrived_at", interval)
@@ -66,13 +72,13 @@ def interval_counts(keyed: DataFrame, keys: Sequence[str], interval: str, log_pa
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *keys, "n"))
     sink = ChangeLogSink(log_path)
-    _start(counts, "update", sink, checkpoint, None)
+    sink.query = _start(counts, "update", sink, checkpoint, None, every)
     return sink
 
 
 def tagged_counts(tagged: DataFrame, keys: Sequence[str], tag: str, tags: Sequence,
                   snapshot_path: str, checkpoint: str, interval: str | None = None,
-                  mode: str = "complete") -> SnapshotSink | ChangeLogSink:
+                  mode: str = "complete", every: str | None = None) -> SnapshotSink | ChangeLogSink:
     """One aggregation over a union of several streams, each row tagged with its stream:
     ``n_<i>`` counts the rows of the i-th tag per key (and per arrival interval when given).
     This is how running counts of several streams are joined: Structured Streaming cannot
@@ -83,7 +89,7 @@ def tagged_counts(tagged: DataFrame, keys: Sequence[str], tag: str, tags: Sequen
     counts = tagged.groupBy(*group).agg(
         *[F.count_if(F.col(tag) == t).alias(f"n_{i + 1}") for i, t in enumerate(tags)])
     sink = SnapshotSink(snapshot_path) if mode == "complete" else ChangeLogSink(snapshot_path)
-    _start(counts, mode, sink, checkpoint, None)
+    sink.query = _start(counts, mode, sink, checkpoint, None, every)
     return sink
 
 
@@ -100,14 +106,16 @@ def union_tagged(streams: Sequence[DataFrame], tag: str = "side") -> DataFrame:
 # Stream-static join and append-only outputs
 
 
-def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> str:
+def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                    every: str | None = None) -> str:
     """Append-mode file sink: exactly-once through the sink's own commit log."""
-    run_available(stream.writeStream.outputMode("append").format(fmt).option("path", path), checkpoint)
+    run_available(stream.writeStream.outputMode("append").format(fmt).option("path", path), checkpoint,
+                  every=every)
     return path
 
 
 def archive_batches(valid: DataFrame, path: str, checkpoint: str, interval: str = "1 hour",
-                    columns: Sequence[str] = ()) -> BatchTableSink:
+                    columns: Sequence[str] = (), every: str | None = None) -> BatchTableSink:
     """JSON-lines archive with one folder per arrival interval (``batch=<start>``), holding one
     sub-folder per micro-batch that contributed to it; a retried micro-batch replaces its own
     sub-folder, and intervals without rows get no folder."""
@@ -117,7 +125,7 @@ def archive_batches(valid: DataFrame, path: str, checkpoint: str, interval: str
                             F.date_format(start, "yyyy-MM-dd'T'HH-mm-ss").alias("batch"))
 
     sink = BatchTableSink(path, prepare=prepare, partition_by=["batch"], fmt="json")
-    _start(valid, "append", sink, checkpoint, None)
+    sink.query = _start(valid, "append", sink, checkpoint, None, every)
     return sink
 
 
@@ -126,7 +134,8 @@ def archive_batches(valid: DataFrame, path: str, checkpoint: str, interval: str
 
 
 def keyed_state(stream: DataFrame, key: str, update: Callable, value_col: str, state_schema: str,
-                output_schema: str, log_path: str, checkpoint: str) -> ChangeLogSink:
+                output_schema: str, log_path: str, checkpoint: str,
+                every: str | None = None) -> ChangeLogSink:
     """Keep caller-defined state per key across batches.
 
     ``update(key, values: pandas.Series, state: tuple | None) -> tuple`` folds a batch's new
@@ -152,7 +161,7 @@ def keyed_state(stream: DataFrame, key: str, update: Callable, value_col: str, s
         step, outputStructType=output_schema, stateStructType=state_schema,
         outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
     sink = ChangeLogSink(log_path)
-    _start(out, "update", sink, checkpoint, None)
+    sink.query = _start(out, "update", sink, checkpoint, None, every)
     return sink
 
 

@@ -22,14 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Run a streaming query over everything available now, in as many micro-batches as the
-    source's rate limits ask for, then stop.  Restarting with the same checkpoint resumes
-    after the last committed batch."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
+                  every: str | None = None) -> StreamingQuery:
+    """Run a streaming query with a durable checkpoint.
+
+    Without ``every``: process everything available now, in as many micro-batches as the
+    source's rate limits ask for, then stop (a replay or a scheduled catch-up run).  With
+    ``every`` (e.g. ``"1 hour"``): start a live query that triggers once per interval and
+    return it running.  Either way, restarting with the same checkpoint resumes after the
+    last committed batch."""
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     query = w.start()
+    if every:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -140,3 +140,20 @@ def test_stream_parse_matches_batch_parse(spark, sf001):
     a = streams.event_running_counts(spark, sf001)
     b = events.event_running_counts_batch(spark, sf001)
     assert normalize(a.collect()) == normalize(b.collect())
+
+
+def test_live_trigger_picks_up_new_files(spark, sf001, scratch):
+    source = spark.read.parquet(f"{sf001}/event_lines.parquet")
+    parts = slices(source, "feed_offset", 2)
+    table = f"{scratch}/event_lines.parquet"
+    write_slice(parts[0], table)
+    valid = valid_events(parse_event_lines(stream_table(spark, scratch, "event_lines", 1)))
+    sink = jobs.running_counts(valid, ["event"], f"{scratch}/state", f"{scratch}/ck", every="1 second")
+    try:
+        sink.query.processAllAvailable()
+        write_slice(parts[1], table)
+        sink.query.processAllAvailable()
+    finally:
+        sink.query.stop()
+    expected = events.event_running_counts_batch(spark, sf001).collect()
+    assert normalize(sink.latest(spark).collect()) == normalize(expected)
