@@ -42,6 +42,18 @@ def envelope_logs_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_log_envelopes(env)
 
 
+def envelope_redelivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stream and shard: records delivered, distinct records (stream, shard, sequence
+    number, key and data), and redeliveries -- the duplicates a consumer sees when it reads
+    from the oldest record, which the running counts count again as the source delivers them."""
+    env = read_table(spark, data_dir, "envelopes")
+    per_record = env.groupBy("stream", "shard_id", "seq_no", "partition_key", "data").agg(
+        F.count(F.lit(1)).alias("copies"))
+    return per_record.groupBy("stream", "shard_id").agg(
+        F.sum("copies").alias("records"), F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("redeliveries"))
+
+
 def partition_count_report(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Spread the ratings evenly over ``partitions`` partitions and report, per partition, its
     row count, next to the partition count and the total.  Empty partitions are listed too."""
@@ -76,6 +88,13 @@ SELECT feed_offset, arrived_at,
 FROM v
 """
 
+ENVELOPE_REDELIVERY_COUNTS_SQL = """
+SELECT stream, shard_id, sum(copies) AS records, count(*) AS distinct_records,
+       sum(copies) - count(*) AS redeliveries
+FROM (SELECT stream, shard_id, seq_no, partition_key, data, count(*) AS copies FROM envelopes
+      GROUP BY ALL) GROUP BY stream, shard_id
+"""
+
 USER_RATING_TRAIL_SQL = f"""
 SELECT user_id, string_agg(CAST(movie_id AS VARCHAR), ',' ORDER BY arrived_at, feed_offset) AS movies, count(*) AS n
 FROM ({RATING_LINES_PARSE_SQL}) WHERE is_valid GROUP BY user_id
