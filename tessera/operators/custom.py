@@ -68,30 +68,47 @@ def explode_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], input_cols:
 
 def fold_by_key(df: DataFrame, key: str, value_col: str, zero: Callable[[], tuple],
                 step: Callable[[tuple, object], tuple], merge: Callable[[tuple, tuple], tuple],
-                acc_schema: str) -> DataFrame:
+                acc_schema: str, max_keys: int = 100_000) -> DataFrame:
     """``(key, *acc)`` per key: ``step`` folds values into an accumulator that starts at
     ``zero()``, ``merge`` combines two accumulators.  ``acc_schema`` types the accumulator's
-    fields (e.g. ``"n long, total double"``)."""
+    fields (e.g. ``"n long, total double"``).
+
+    Memory stays bounded: a task keeps at most ``max_keys`` partial accumulators and emits them
+    early when it has more; after the shuffle the partials of each partition are sorted by key
+    (Spark's sort spills to disk) and merged one key at a time.
+    """
     ship_package(df.sparkSession)
     acc_fields = [f.name for f in T.DataType.fromDDL(acc_schema).fields]
     key_type = df.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, {acc_schema}"
+    columns = [key, *acc_fields]
 
     def partial(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
             for k, v in zip(pdf[key].tolist(), pdf[value_col].tolist()):
                 accs[k] = step(accs[k] if k in accs else zero(), v)
-        yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=[key, *acc_fields])
+            if len(accs) >= max_keys:
+                yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=columns)
+                accs = {}
+        if accs:
+            yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=columns)
 
     def final(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        # All partials of a key sit in one partition after the hash shuffle; they are merged
-        # with one accumulator per key of the partition, like a hash aggregate.
-        merged: dict = {}
+        # Rows arrive sorted by key, so one accumulator is open at a time.
+        current_key, acc, done = None, None, []
         for pdf in batches:
-            for k, *acc in pdf[[key, *acc_fields]].itertuples(index=False, name=None):
-                merged[k] = tuple(acc) if k not in merged else merge(merged[k], tuple(acc))
-        yield pd.DataFrame([(k, *a) for k, a in merged.items()], columns=[key, *acc_fields])
+            for k, *rest in pdf[columns].itertuples(index=False, name=None):
+                if acc is not None and k != current_key:
+                    done.append((current_key, *acc))
+                    acc = None
+                current_key = k
+                acc = tuple(rest) if acc is None else merge(acc, tuple(rest))
+            if done:
+                yield pd.DataFrame(done, columns=columns)
+                done = []
+        if acc is not None:
+            yield pd.DataFrame([(current_key, *acc)], columns=columns)
 
     partials = df.select(key, value_col).mapInPandas(partial, out_schema)
-    return partials.repartition(key).mapInPandas(final, out_schema)
+    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, out_schema)

@@ -22,11 +22,15 @@ from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
 
 DEFAULT_LOOKUP = [("event1", 3), ("event2", 7)]
+
+# A large backlog is worked off in micro-batches of at most this many files, so the first
+# batch after a long outage stays the size of a normal one.
+FILES_PER_BATCH = 1000
 LOG_FIELDS_TEXT = ("ip", "date", "path", "status", "bytes_sent", "agent")
 
 
 def _events(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
-    return valid_events(parse_event_lines(stream_table(spark, data_dir, "event_lines")), sources)
+    return valid_events(parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH)), sources)
 
 
 def event_running_counts(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
@@ -66,7 +70,7 @@ def event_counts_fan_out(spark: SparkSession, data_dir: str, interval: str = "1
 
 def _pair_counts(spark: SparkSession, data_dir: str, first: int, second: int) -> DataFrame:
     d = new_work_dir(spark, "event-pair-join")
-    parsed = parse_event_lines(stream_table(spark, data_dir, "event_lines"))
+    parsed = parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH))
     feeds = [valid_events(parsed, [first]), valid_events(parsed, [second])]
     sink = jobs.tagged_counts(jobs.union_tagged(feeds, "side"), ["event"], "side", [1, 2],
                               f"{d}/state", f"{d}/checkpoint")
@@ -119,7 +123,7 @@ def event_custom_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_rating_lines(stream_table(spark, data_dir, "rating_lines"),
+    return parse_rating_lines(stream_table(spark, data_dir, "rating_lines", FILES_PER_BATCH),
                               keep=("feed_offset", "arrived_at", "line"))
 
 
@@ -152,7 +156,7 @@ def rating_sliding_windows(spark: SparkSession, data_dir: str, length: str = "4
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_access_logs(stream_table(spark, data_dir, "log_lines")).where("is_valid")
+    return parse_access_logs(stream_table(spark, data_dir, "log_lines", FILES_PER_BATCH)).where("is_valid")
 
 
 def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
@@ -186,7 +190,7 @@ def log_path_request_counts(spark: SparkSession, data_dir: str, column: str = "p
 
 
 def _envelopes(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
-    return stream_table(spark, data_dir, "envelopes").where(F.col("stream") == stream)
+    return stream_table(spark, data_dir, "envelopes", FILES_PER_BATCH).where(F.col("stream") == stream)
 
 
 def envelope_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,11 @@ def test_keyed_state_over_batches(spark, scratch):
                             f"{scratch}/changes", f"{scratch}/ck")
     got = {r.k: (r.n, r.total) for r in sink.current(spark, ["k"], "k string, n long, total long").collect()}
     assert got == {"a": (3, 9), "b": (1, 2), "c": (1, 4)}
+
+
+def test_fold_with_early_flush_matches(spark):
+    df = spark.range(5000).select((F.col("id") % 37).alias("k"), F.col("id").cast("double").alias("v"))
+    small = fold_by_key(df.repartition(3), "k", "v", extensions._zero, extensions._step, extensions._merge,
+                        "n long, total double, low double, high double", max_keys=5)
+    ref = df.groupBy("k").agg(F.count("v").alias("n"), F.sum("v").alias("total"))
+    assert small.select("k", "n", "total").exceptAll(ref).count() == 0 and small.count() == 37

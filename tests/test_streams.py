@@ -157,3 +157,26 @@ def test_live_trigger_picks_up_new_files(spark, sf001, scratch):
         sink.query.stop()
     expected = events.event_running_counts_batch(spark, sf001).collect()
     assert normalize(sink.latest(spark).collect()) == normalize(expected)
+
+
+def test_tail_counts_keep_their_start_across_restarts(spark, sf001, scratch):
+    env = spark.read.parquet(f"{sf001}/envelopes.parquet")
+    span = env.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    start = span[0] + (span[1] - span[0]) / 2
+    run_dir = f"{scratch}/tail"
+    first = streams.envelope_tail_event_counts(spark, sf001, start=start, checkpoint_dir=run_dir)
+    # A restart with another start keeps the one fixed at the first run.
+    again = streams.envelope_tail_event_counts(spark, sf001, start=span[1], checkpoint_dir=run_dir)
+    parsed = streams.parse_event_envelopes(env.where(F.col("stream") == "event-feed"))
+    expected = (parsed.where(F.col("is_valid") & (F.col("arrived_at") >= F.lit(start)))
+                .groupBy("event").count().collect())
+    assert normalize(first.collect()) == normalize(expected) == normalize(again.collect())
+    assert sum(r["count"] for r in expected) > 0
+
+
+def test_preview_is_bounded(spark):
+    from tessera.streaming.sinks import preview
+
+    lines = []
+    preview("events", rows=3, out=lines.append)(spark.range(100).toDF("v"), 7)
+    assert lines[0] == "--- events (batch 7) ---" and len(lines) == 4
