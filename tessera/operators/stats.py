@@ -19,53 +19,59 @@ def non_string_columns(df: DataFrame) -> list[str]:
             if not isinstance(f.dataType, (T.StringType, T.BinaryType))]
 
 
-def _unpivot(one_row: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    # One struct per profiled column, then inline: the profile is one typed aggregation
-    # followed by a tiny reshape, not one job per column.
-    structs = [F.struct(F.lit(c).alias("column"),
-                        *[F.col(f"{c}__{f}").alias(f) for f in fields]) for c in columns]
-    return one_row.select(F.inline(F.array(*structs)))
+def _long(df: DataFrame, columns: Sequence[str], target: str | None = None) -> DataFrame:
+    """One row per (input row, column): ``column``, ``x`` (and ``y``, the target) as doubles.
+
+    A statistic per column then becomes one small aggregation grouped by ``column`` -- a few
+    aggregate buffers instead of dozens side by side, which keeps the aggregation inside
+    whole-stage code generation; the partial aggregation per task still ships only one row
+    per column and task.
+    """
+    structs = []
+    for c in columns:
+        parts = [F.lit(c).alias("column"), F.col(c).cast("double").alias("x")]
+        if target is not None:
+            parts.append(F.col(target).cast("double").alias("y"))
+        structs.append(F.struct(*parts))
+    return df.select(F.inline(F.array(*structs)))
+
+
+def _every_column(df: DataFrame, columns: Sequence[str], stats: DataFrame) -> DataFrame:
+    # One output row per column, even when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(stats, "column", "left")
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``(column, count, mean, stddev, min, max)`` per numeric column, in one aggregation.
+    """``(column, count, mean, stddev, min, max)`` per numeric column, in one scan.
 
     ``stddev`` is the sample form; statistics are over non-null values, all null when a column
     has no values and ``stddev`` null with a single value.  Unlike ``describe()``, which returns
     text, every statistic is a double.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__stddev"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-    return _unpivot(df.agg(*aggs), cols, ["count", "mean", "stddev", "min", "max"])
+    x = F.col("x")
+    stats = _long(df, cols).groupBy("column").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+        F.min(x).alias("min"), F.max(x).alias("max"))
+    out = _every_column(df, cols, stats)
+    return out.select("column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "max")
 
 
 def target_correlation(df: DataFrame, target: str, columns: Sequence[str] | None = None) -> DataFrame:
     """``(column, corr)``: Pearson correlation of each column with ``target`` over the rows where
-    both are non-null, in one aggregation.  Null, not an error, when fewer than two such rows
-    exist or either side is constant over them."""
+    both are non-null, in one scan.  Null, not an error, when fewer than two such rows exist or
+    either side is constant over them."""
     cols = list(columns) if columns is not None else non_string_columns(df)
-    y = F.col(target).cast("double")
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [F.covar_pop(xs, ys).alias(f"{c}__cov"),
-                 F.stddev_pop(xs).alias(f"{c}__sx"), F.stddev_pop(ys).alias(f"{c}__sy"),
-                 F.count(xs).alias(f"{c}__n")]
-    stats = df.agg(*aggs)
-    out = []
-    for c in cols:
-        r = F.try_divide(F.col(f"{c}__cov"), F.col(f"{c}__sx") * F.col(f"{c}__sy"))
-        r = F.when((F.col(f"{c}__n") >= 2) & (F.col(f"{c}__sx") > 0) & (F.col(f"{c}__sy") > 0),
-                   F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        out.append(F.struct(F.lit(c).alias("column"), r.alias("corr")))
-    return stats.select(F.inline(F.array(*out)))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    xs, ys = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    stats = _long(df, cols, target).groupBy("column").agg(
+        F.covar_pop(xs, ys).alias("cov"), F.stddev_pop(xs).alias("sx"), F.stddev_pop(ys).alias("sy"),
+        F.count(xs).alias("n"))
+    r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    corr = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return _every_column(df, cols, stats).select("column", corr.alias("corr"))
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str | Sequence[str]]) -> DataFrame:
