@@ -60,13 +60,23 @@ class SnapshotSink:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.last_written: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        # The emptiness check and the write share one computation of the batch.
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+            self.last_written = batch_id
+        finally:
+            batch.unpersist()
 
     def latest(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The newest snapshot: the one this process wrote last, else found by listing."""
+        if self.last_written is not None:
+            return spark.read.parquet(f"{self.path}/batch_id={self.last_written}")
         ids = _batch_ids(spark, self.path)
         if not ids:
             if schema is None:
