@@ -23,6 +23,14 @@ def load_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "housing")
 
 
+def housing_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The housing CSV with inferred types, cached for the profile, correlation and regression
+    steps that follow (call ``unpersist()`` when done)."""
+    from tessera.sources.files import read_inferred_csv
+
+    return read_inferred_csv(spark, path, cache=True)
+
+
 def housing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of every numeric column, in one scan."""
     return profile(load_housing(spark, data_dir))

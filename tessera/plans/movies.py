@@ -92,6 +92,17 @@ def ratings_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.withColumn("rated_ts", rating_time(F.col("rated_at")))
 
 
+def typed_ratings_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The ratings CSV (header, declared schema, malformed rows dropped) with ``rated_ts``."""
+    from tessera.sources.files import read_ratings_csv
+
+    return read_ratings_csv(spark, path).withColumn("rated_ts", rating_time(F.col("rated_at")))
+
+
+def save_typed_ratings(ratings: DataFrame, path: str) -> None:
+    ratings.write.mode("overwrite").parquet(path)
+
+
 def rating_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     r = load_ratings(spark, data_dir)
     return r.select(rating_line(F.col("user_id"), F.col("movie_id"), F.col("rating"),

@@ -71,9 +71,12 @@ def read_ratings_csv(spark: SparkSession, path: str, header: bool = True,
     return typed_from_text(text, schema)
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header and inferred column types (costs one extra pass over the file)."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+def read_inferred_csv(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
+    """CSV with a header and inferred column types (costs one extra pass over the file).  With
+    ``cache`` the table is kept (memory, spilling to disk) for the steps that follow, so
+    profiling, correlations and model fitting read the file once."""
+    df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    return df.persist() if cache else df
 
 
 def read_whole_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +89,20 @@ def read_whole_texts(spark: SparkSession, path: str) -> DataFrame:
             .select(F.input_file_name().alias("path"), F.col("value").alias("text")))
 
 
+def read_book_files(spark: SparkSession, root: str) -> DataFrame:
+    """Books stored as text files in one folder per corpus (``root/<corpus>/<file>``), each read
+    whole: ``(doc_id, corpus, title, text)``.  ``doc_id`` is a stable hash of the file's path
+    and ``title`` its file name without extension."""
+    files = read_whole_texts(spark, f"{root.rstrip('/')}/*/*")
+    parts = F.split(F.col("path"), "/")
+    name = F.element_at(parts, -1)
+    return files.select(
+        F.xxhash64("path").alias("doc_id"),
+        F.element_at(parts, -2).alias("corpus"),
+        F.regexp_replace(name, r"\.[^.]*$", "").alias("title"),
+        "text")
+
+
 def read_lines(spark: SparkSession, uri: str) -> DataFrame:
     """Text lines from any Hadoop URI (``file://``, ``hdfs://``, ``s3a://``, ...); gzip and
     other codecs are decoded by file extension.  Credentials come from the cluster's Hadoop

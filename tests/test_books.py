@@ -87,3 +87,18 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [r["rank"] for r in ranked] == list(range(1, 5001))
     assert [(r.v, r.id) for r in ranked] == sorted(((r.v, r.id) for r in ranked),
                                                    key=lambda t: (-t[0], t[1]))
+
+
+def test_books_from_text_files(spark, sf001, scratch):
+    import os
+
+    stored = spark.read.parquet(f"{sf001}/books.parquet").collect()
+    for row in stored:
+        folder = os.path.join(scratch, "library", row.corpus)
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"book{row.doc_id}.txt"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(row.text)
+    from_files = books.word_counts_from_files(spark, os.path.join(scratch, "library"))
+    assert_same(from_files, books.book_word_counts(spark, sf001).collect())
+    books.save_word_counts(from_files, os.path.join(scratch, "counts"))
+    assert spark.read.parquet(os.path.join(scratch, "counts")).count() == from_files.count()

@@ -92,3 +92,30 @@ def test_catalog_csv_round_trip(spark, sf001, scratch):
     back = files.read_catalog_csv(spark, f"{scratch}/movies")
     assert back.count() == stored.count()
     assert back.exceptAll(stored).count() == 0
+
+
+def test_typed_ratings_from_csv_round_trip(spark, sf001, scratch):
+    stored = movies.load_ratings(spark, sf001)
+    (stored.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(f"{scratch}/ratings"))
+    back = movies.typed_ratings_from_csv(spark, f"{scratch}/ratings")
+    movies.save_typed_ratings(back, f"{scratch}/typed")
+    typed = spark.read.parquet(f"{scratch}/typed")
+    expected = movies.ratings_typed_load(spark, sf001)
+    # Empty text and nulls both read back as null from CSV.
+    norm = F.when(F.col("rated_at") == "", None).otherwise(F.col("rated_at"))
+    assert typed.withColumn("rated_at", norm).exceptAll(expected.withColumn("rated_at", norm)).count() == 0
+    assert typed.count() == expected.count()
+
+
+def test_compressed_sources_from_uri(spark, scratch):
+    import gzip
+
+    with gzip.open(f"{scratch}/ratings.csv.gz", "wt") as fh:
+        fh.write("1,10,4.0,100\n2,x,3.0,200\n3,30,,\n")
+    with gzip.open(f"{scratch}/lines.txt.gz", "wt") as fh:
+        fh.write("first line\nsecond line\n")
+    ratings = files.read_headerless_csv(spark, f"file://{scratch}/ratings.csv.gz", files.RATINGS_SCHEMA)
+    assert sorted(tuple(r) for r in ratings.collect()) == [(1, 10, 4.0, "100"), (3, 30, None, None)]
+    assert [r.value for r in files.read_lines(spark, f"file://{scratch}/lines.txt.gz").collect()] == \
+        ["first line", "second line"]
