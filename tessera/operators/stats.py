@@ -86,8 +86,16 @@ def distinct_counts(df: DataFrame, columns: Sequence[str | Sequence[str]]) -> Da
 
 
 def approx_distinct_by(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                       out_col: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value_col`` per group: a fixed-size sketch per group
-    merged across tasks, so memory does not grow with the number of distinct values.
-    Nulls are not counted; a group whose values are all null estimates 0."""
-    return df.groupBy(*group_cols).agg(F.approx_count_distinct(value_col, rsd).alias(out_col))
+                       out_col: str, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct ``value_col`` per group from a DataSketches HLL sketch per group.
+
+    Sketches are built per task and merged across tasks, so memory is bounded per group (a
+    short coupon list while a group is small -- then the count is exact -- and 2^k registers
+    after that, relative standard error about 1.04 / 2^(k/2), 1.6% for k = 12) however many
+    distinct values there are.  Nulls are not counted; a group whose values are all null
+    estimates 0.
+    """
+    sketch = F.hll_sketch_agg(F.col(value_col), lg_config_k)
+    return (df.groupBy(*group_cols).agg(sketch.alias("_sketch"))
+            .select(*group_cols, F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0))
+                    .cast("bigint").alias(out_col)))

@@ -144,9 +144,9 @@ def ratings_train_test_split(spark: SparkSession, data_dir: str, weights=(0.8, 0
     return r.withColumn("part", split_part(seed, share, "user_id", "movie_id", "rating", "rated_at"))
 
 
-def approx_users_per_movie(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_users_per_movie(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
     r = load_ratings(spark, data_dir).where(F.col("movie_id").isNotNull())
-    return approx_distinct_by(r, ["movie_id"], "user_id", "users_est", rsd)
+    return approx_distinct_by(r, ["movie_id"], "user_id", "users_est", lg_config_k)
 
 
 # ---------------------------------------------------------------------------------------------

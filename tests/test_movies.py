@@ -119,3 +119,20 @@ def test_compressed_sources_from_uri(spark, scratch):
     assert sorted(tuple(r) for r in ratings.collect()) == [(1, 10, 4.0, "100"), (3, 30, None, None)]
     assert [r.value for r in files.read_lines(spark, f"file://{scratch}/lines.txt.gz").collect()] == \
         ["first line", "second line"]
+
+
+def test_approximate_distinct_within_bounds(spark, sf01):
+    from tessera.plans import logs
+
+    est = movies.approx_users_per_movie(spark, sf01)
+    exact = (spark.read.parquet(f"{sf01}/ratings.parquet").where("movie_id IS NOT NULL")
+             .groupBy("movie_id").agg(F.count_distinct("user_id").alias("x")))
+    err = est.join(exact, "movie_id").select(
+        (F.abs(F.col("users_est") - F.col("x")) / F.greatest(F.col("x"), F.lit(1))).alias("e"))
+    worst, share = err.agg(F.max("e"), F.avg((F.col("e") <= 0.05).cast("double"))).first()
+    assert est.count() == exact.count() and worst <= 0.15 and share >= 0.95
+    valid = logs.valid_logs(spark, sf01).withColumn("day", F.to_date("arrived_at"))
+    exact_ip = valid.groupBy("day", "source").agg(F.count_distinct("ip").alias("x"))
+    err_ip = logs.approx_clients_per_day(spark, sf01).join(exact_ip, ["day", "source"]).select(
+        (F.abs(F.col("clients_est") - F.col("x")) / F.col("x")).alias("e"))
+    assert err_ip.agg(F.max("e")).first()[0] <= 0.15
