@@ -273,3 +273,24 @@ def low_user_ratings_from_files(spark: SparkSession, folder: str, bound: int = 4
         low = stream.where(F.col("user_id") < bound).select("user_id", "rating")
     path = jobs.append_to_table(low, f"{d}/out", f"{d}/checkpoint")
     return spark.read.schema("user_id int, rating float").parquet(path)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+
+
+def _sliding_windows_sql() -> str:
+    from tessera.plans.feeds import RATING_LINES_PARSE_SQL
+
+    # With a 4-hour window sliding by 2 hours, a row lies in the window starting at its 2-hour
+    # bucket and in the one starting a slide earlier.
+    return f"""
+WITH v AS (SELECT arrived_at, user_id FROM ({RATING_LINES_PARSE_SQL}) WHERE is_valid),
+b AS (SELECT time_bucket(INTERVAL 2 HOUR, arrived_at) AS s, user_id FROM v),
+w AS (SELECT s AS ws, user_id FROM b UNION ALL SELECT s - INTERVAL 2 HOUR, user_id FROM b)
+SELECT ws AS window_start, ws + INTERVAL 4 HOUR AS window_end, count(*) AS n, count(DISTINCT user_id) AS users
+FROM w GROUP BY ws
+"""
+
+
+RATING_SLIDING_WINDOWS_SQL = _sliding_windows_sql()

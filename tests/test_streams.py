@@ -10,15 +10,16 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.records import parse_event_lines
-from tessera.plans import events, streams
+from tessera.plans import events, logs, streams
 from tessera.plans.events import valid_events
 from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
 from tessera.streaming.sinks import BatchTableSink
-from tests.conftest import normalize
+from tests.conftest import assert_same, duckdb_rows, normalize
 
 
 def write_slice(df, folder: str) -> None:
@@ -180,3 +181,21 @@ def test_preview_is_bounded(spark):
     lines = []
     preview("events", rows=3, out=lines.append)(spark.range(100).toDF("v"), 7)
     assert lines[0] == "--- events (batch 7) ---" and len(lines) == 4
+
+
+STREAM_CASES = [
+    (streams.event_interval_counts, events.EVENT_INTERVAL_COUNTS_SQL, "event_lines"),
+    (streams.event_counts_fan_out, events.EVENT_COUNTS_FAN_OUT_SQL, "event_lines"),
+    (streams.event_stream_pair_join, events.EVENT_STREAM_PAIR_JOIN_SQL, "event_lines"),
+    (streams.event_stream_pair_total, events.EVENT_STREAM_PAIR_TOTAL_SQL, "event_lines"),
+    (streams.event_counts_with_lookup, events.EVENT_COUNTS_WITH_LOOKUP_SQL, "event_lines"),
+    (streams.event_counts_restart, events.EVENT_RUNNING_COUNTS_SQL, "event_lines"),
+    (streams.log_path_request_counts, logs.LOG_PATH_REQUEST_COUNTS_SQL, "log_lines"),
+    (streams.rating_sliding_windows, streams.RATING_SLIDING_WINDOWS_SQL, "rating_lines"),
+]
+
+
+
+@pytest.mark.parametrize("job,sql,table", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_queries_match_reference_sql(spark, sf001, job, sql, table):
+    assert_same(job(spark, sf001), duckdb_rows(sf001, sql, [table]))
