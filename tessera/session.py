@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, ANSI errors for real bugs, adaptive execution for
 # runtime re-planning (partition coalescing, skew-join splitting, broadcast by measured size).
@@ -102,3 +102,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(root)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several branches of a plan (a count table that is both
+    ranked and summarised): the branches read the stored copy instead of recomputing it, and
+    the lineage is cut, so a lost executor costs a re-read, not a recomputation.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
