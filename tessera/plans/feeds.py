@@ -70,7 +70,7 @@ def partition_count_report(spark: SparkSession, data_dir: str, partitions: int =
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 
 RATING_LINES_PARSE_SQL = """
 WITH p AS (

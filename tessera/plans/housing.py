@@ -101,7 +101,7 @@ def housing_linreg_holdout_metrics(spark: SparkSession, data_dir: str, seed: int
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 
 _NUMERIC = ["tract_id", "crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax",
             "ptratio", "b", "lstat", "medv"]

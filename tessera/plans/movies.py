@@ -270,7 +270,7 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 
 _CATALOG_SQL = """
 SELECT movie_id, title, genres,

@@ -276,7 +276,7 @@ def low_user_ratings_from_files(spark: SparkSession, folder: str, bound: int = 4
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 
 
 def _sliding_windows_sql() -> str:

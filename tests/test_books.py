@@ -1,4 +1,4 @@
-"""Book jobs against DuckDB reference SQL over the stored tables, plus golden cases."""
+"""Book jobs against expected results written as DuckDB SQL over the stored tables, plus golden cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duckdb_rows(sf001, sql, ["books"]))
 
 

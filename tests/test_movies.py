@@ -1,4 +1,4 @@
-"""Catalog and ratings jobs against DuckDB reference SQL, plus file round trips."""
+"""Catalog and ratings jobs against expected results written as DuckDB SQL, plus file round trips."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ TABLES = ["movies", "ratings", "rating_lines"]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duckdb_rows(sf001, sql, TABLES))
 
 

@@ -92,7 +92,7 @@ def test_envelopes(spark):
     (feeds.rating_lines_parse, feeds.RATING_LINES_PARSE_SQL, "rating_lines"),
     (feeds.user_rating_trail, feeds.USER_RATING_TRAIL_SQL, "rating_lines"),
 ])
-def test_feed_jobs_match_reference_sql(spark, sf001, job, sql, table):
+def test_feed_jobs_match_duckdb_sql(spark, sf001, job, sql, table):
     assert_same(job(spark, sf001), duckdb_rows(sf001, sql, [table]))
 
 

@@ -197,5 +197,5 @@ STREAM_CASES = [
 
 
 @pytest.mark.parametrize("job,sql,table", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_queries_match_reference_sql(spark, sf001, job, sql, table):
+def test_stream_queries_match_duckdb_sql(spark, sf001, job, sql, table):
     assert_same(job(spark, sf001), duckdb_rows(sf001, sql, [table]))
