@@ -199,3 +199,22 @@ STREAM_CASES = [
 @pytest.mark.parametrize("job,sql,table", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_queries_match_duckdb_sql(spark, sf001, job, sql, table):
     assert_same(job(spark, sf001), duckdb_rows(sf001, sql, [table]))
+
+
+def test_rating_file_streams(spark, scratch):
+    folder = f"{scratch}/incoming"
+    os.makedirs(folder)
+    # Three-field files give a null rating time; a row without a user forms its own group.
+    files = ["1,10,4.0\n2,11,3.5\n", "1,12,5.0,1700000000\n,13,2.0,1700000001\n", "500,14,1.0\n"]
+    for i, body in enumerate(files):
+        with open(os.path.join(folder, f"part{i}.csv"), "w") as fh:
+            fh.write(body)
+        os.utime(os.path.join(folder, f"part{i}.csv"), (1_700_000_000 + i, 1_700_000_000 + i))
+    counts = streams.rating_user_counts_from_files(spark, folder, work_dir=f"{scratch}/c")
+    assert sorted(((r.user_id is None, r.user_id or 0), r.n) for r in counts.collect()) == \
+        [((False, 1), 2), ((False, 2), 1), ((False, 500), 1), ((True, 0), 1)]
+    plain = streams.low_user_ratings_from_files(spark, folder, bound=481, work_dir=f"{scratch}/a")
+    as_sql = streams.low_user_ratings_from_files(spark, folder, bound=481, as_sql=True, work_dir=f"{scratch}/b")
+    expected = [(1, 4.0), (1, 5.0), (2, 3.5)]
+    assert sorted(tuple(r) for r in plain.collect()) == expected
+    assert sorted(tuple(r) for r in as_sql.collect()) == expected
