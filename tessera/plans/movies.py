@@ -117,10 +117,43 @@ def ratings_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("n_user_id_movie_id").alias("n_pairs"))
 
 
-def ratings_append_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored ratings plus every valid live-feed rating, repeats kept on both sides."""
-    feed = feed_ratings(spark, data_dir).drop("feed_offset")
-    return load_ratings(spark, data_dir).unionByName(feed)
+RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+
+
+class RatingStore:
+    """The stored ratings plus ratings appended to them, one partition per append.
+
+    The base table is read where it lies; appended ratings go to their own folder under a
+    ``batch`` label, and re-running an append with the same label replaces that partition, so
+    a retried append never stores a rating twice.  Reading gives base and appends together.
+    """
+
+    def __init__(self, base: DataFrame, path: str):
+        self.base = base.select(*RATING_COLUMNS)
+        self.path = path.rstrip("/")
+        self.appended = False
+
+    def append(self, ratings: DataFrame, batch: str) -> None:
+        (ratings.select(*RATING_COLUMNS).withColumn("batch", F.lit(batch))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self.path))
+        self.appended = True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not self.appended:
+            return self.base
+        return self.base.unionByName(spark.read.parquet(self.path).select(*RATING_COLUMNS))
+
+
+def ratings_append_feed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored ratings plus every valid live-feed rating, repeats kept on both sides: the feed
+    ratings are appended to the store under one label, so a retried append replaces itself."""
+    from tessera.session import new_work_dir
+
+    store = RatingStore(load_ratings(spark, data_dir),
+                        store_dir or f"{new_work_dir(spark, 'rating-store')}/appended")
+    store.append(feed_ratings(spark, data_dir), "feed")
+    return store.read(spark)
 
 
 def raters_in_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,10 @@ def test_approximate_distinct_within_bounds(spark, sf01):
     err_ip = logs.approx_clients_per_day(spark, sf01).join(exact_ip, ["day", "source"]).select(
         (F.abs(F.col("clients_est") - F.col("x")) / F.col("x")).alias("e"))
     assert err_ip.agg(F.max("e")).first()[0] <= 0.15
+
+
+def test_retried_append_adds_nothing_twice(spark, sf001, scratch):
+    first = movies.ratings_append_feed(spark, sf001, store_dir=f"{scratch}/store").count()
+    again = movies.ratings_append_feed(spark, sf001, store_dir=f"{scratch}/store").count()
+    stored = spark.read.parquet(f"{sf001}/ratings.parquet").count()
+    assert first == again == stored + movies.feed_ratings(spark, sf001).count()
