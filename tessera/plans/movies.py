@@ -85,11 +85,16 @@ def title_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ratings loading and simple derived tables
 
 
-def ratings_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ratings as stored plus ``rated_ts``, the rating time read from Unix seconds or datetime
-    text (null when it is neither)."""
-    ratings = load_ratings(spark, data_dir)
-    return ratings.withColumn("rated_ts", rating_time(F.col("rated_at")))
+    text (null when it is neither), written as the typed ratings table (to ``out_dir`` or a
+    fresh work folder) and read back."""
+    from tessera.session import new_work_dir
+
+    typed = load_ratings(spark, data_dir).withColumn("rated_ts", rating_time(F.col("rated_at")))
+    path = out_dir or f"{new_work_dir(spark, 'typed-ratings')}/ratings"
+    save_typed_ratings(typed, path)
+    return spark.read.parquet(path)
 
 
 def typed_ratings_from_csv(spark: SparkSession, path: str) -> DataFrame:
