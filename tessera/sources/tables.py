@@ -37,13 +37,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a batch input over all task slots before CPU-heavy row work (regex parsing,
-    tokenizing), but only when it arrives in fewer partitions than there are slots -- a small
-    table stored as one row group would otherwise be parsed by a single task.  Large inputs,
-    which the scan already splits widely, are returned untouched, so no shuffle is added at
+    tokenizing), but only when it arrives in fewer than half as many partitions as there are
+    slots -- a small table stored as one row group would otherwise be parsed by a single task.
+    Inputs the scan already splits widely are returned untouched, so no shuffle is added at
     scale.  Hash partitioning on ``keys`` keeps the spread deterministic across task retries."""
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if df.rdd.getNumPartitions() * 2 > slots:
         return df
     return df.repartition(slots, *keys) if keys else df.repartition(slots)
