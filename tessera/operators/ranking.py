@@ -40,10 +40,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Rank every row 1..N in ``order`` (which must break all ties), in parallel."""
-    spark = df.sparkSession
-    work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(n, *order)
+    work_root(df.sparkSession)
+    # Without an explicit count the range exchange is sized by AQE; coalesced partitions still
+    # hold contiguous ranges, and ids are taken after the exchange and stored by the checkpoint.
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    staged = (spread
               .sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
