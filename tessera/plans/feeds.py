@@ -31,12 +31,14 @@ def user_rating_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-feed envelopes decoded into event time, event name and production time."""
     env = spread(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "event-feed"),
                  "shard_id", "seq_no")
     return parse_event_envelopes(env)
 
 
 def envelope_logs_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-feed envelopes decoded and their access-log lines parsed."""
     env = spread(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "log-feed"),
                  "shard_id", "seq_no")
     return parse_log_envelopes(env)

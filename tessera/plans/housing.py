@@ -37,6 +37,7 @@ def housing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_target_correlation(spark: SparkSession, data_dir: str, target: str = LABEL) -> DataFrame:
+    """Pearson correlation of every non-text column with the target, null when undefined."""
     return target_correlation(load_housing(spark, data_dir), target)
 
 
@@ -55,6 +56,7 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 def housing_feature_vectors(spark: SparkSession, data_dir: str,
                             features: Sequence[str] = DEFAULT_FEATURES, label: str = LABEL) -> DataFrame:
+    """Feature values as one double array per complete row, beside the label."""
     return regression.feature_rows(load_housing(spark, data_dir), features, label, "tract_id")
 
 
@@ -85,6 +87,7 @@ def housing_linreg_summary(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 
 def housing_linreg_residuals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Label, prediction and residual of every training row."""
     fitted = fit(spark, data_dir, seed=seed)
     scored = fitted.score(fitted.train)
     return scored.select("tract_id", "label", "prediction",
@@ -92,11 +95,13 @@ def housing_linreg_residuals(spark: SparkSession, data_dir: str, seed: int = 42)
 
 
 def housing_linreg_predict(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Predictions of the fitted model for every held-out row."""
     fitted = fit(spark, data_dir, seed=seed)
     return fitted.score(fitted.test).select("tract_id", "features", "label", "prediction")
 
 
 def housing_linreg_holdout_metrics(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Held-out row count, RMSE and R-squared of the regression."""
     return regression.error_metrics(housing_linreg_predict(spark, data_dir, seed), "n_test")
 
 

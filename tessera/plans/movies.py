@@ -70,11 +70,13 @@ def movie_id_range_sql(spark: SparkSession, data_dir: str, lo: int = 10, hi: int
 
 
 def movie_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog row's genres split at every pipe into a list, pieces kept exactly as stored."""
     catalog = load_catalog(spark, data_dir)
     return catalog.select("catalog_id", "movie_id", genre_list(F.col("genres")).alias("genre_list"))
 
 
 def title_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper case, lower case (full Unicode mappings) and length in code points of every title."""
     catalog = load_catalog(spark, data_dir)
     t = F.col("title")
     return catalog.select("movie_id", "title", F.upper(t).alias("upper"), F.lower(t).alias("lower"),
@@ -109,12 +111,14 @@ def save_typed_ratings(ratings: DataFrame, path: str) -> None:
 
 
 def rating_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating as one comma-separated line; a null field is empty text."""
     r = load_ratings(spark, data_dir)
     return r.select(rating_line(F.col("user_id"), F.col("movie_id"), F.col("rating"),
                                 F.col("rated_at")).alias("line"))
 
 
 def ratings_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct users, distinct movies and distinct (user, movie) pairs of the ratings."""
     counts = distinct_counts(load_ratings(spark, data_dir),
                              ["user_id", "movie_id", ("user_id", "movie_id")])
     return counts.select("n_rows", F.col("n_user_id").alias("n_users"),
@@ -177,12 +181,14 @@ def split_part(seed: int, train_share: float, *cols: str):
 
 def ratings_train_test_split(spark: SparkSession, data_dir: str, weights=(0.8, 0.2),
                              seed: int = 42) -> DataFrame:
+    """Every rating with ``part`` 'train' or 'test' from a seeded hash of the row."""
     r = load_ratings(spark, data_dir)
     share = weights[0] / (weights[0] + weights[1])
     return r.withColumn("part", split_part(seed, share, "user_id", "movie_id", "rating", "rated_at"))
 
 
 def approx_users_per_movie(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct raters per movie from mergeable HLL sketches."""
     r = load_ratings(spark, data_dir).where(F.col("movie_id").isNotNull())
     return approx_distinct_by(r, ["movie_id"], "user_id", "users_est", lg_config_k)
 
@@ -196,6 +202,7 @@ def _catalog_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings joined with the catalog rows whose id equals their movie id (nulls never match)."""
     r = load_ratings(spark, data_dir)
     c = _catalog_side(spark, data_dir).select("catalog_id", "title", "genres")
     return (r.join(c, r["movie_id"] == c["catalog_id"], "inner")
@@ -203,6 +210,7 @@ def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_left_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating, with the title and genres of matching catalog rows where there are any."""
     r = load_ratings(spark, data_dir)
     c = _catalog_side(spark, data_dir).select("catalog_id", "title", "genres")
     return (r.join(c, r["movie_id"] == c["catalog_id"], "left")
@@ -270,6 +278,8 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated movie: ratings, mean rating, distinct raters and the catalog title (the
+    smallest by code point when a catalog id repeats with different titles)."""
     per_movie = _per_movie(spark, data_dir)
     titles = _titles(spark, data_dir)
     return (per_movie.join(titles, per_movie["movie_id"] == titles["catalog_id"], "left")

@@ -53,6 +53,7 @@ def event_counts_restart(spark: SparkSession, data_dir: str, runs: int = 3,
 
 def event_interval_counts(spark: SparkSession, data_dir: str, interval: str = "1 hour",
                           sources: Sequence[int] | None = None) -> DataFrame:
+    """Valid events per type in every arrival interval, kept by a streaming aggregation."""
     d = new_work_dir(spark, "event-interval-counts")
     sink = jobs.interval_counts(_events(spark, data_dir, sources), ["event"], interval,
                                 f"{d}/changes", f"{d}/checkpoint")
@@ -86,6 +87,7 @@ def event_stream_pair_join(spark: SparkSession, data_dir: str, first: int = 1, s
 
 
 def event_stream_pair_total(spark: SparkSession, data_dir: str, first: int = 1, second: int = 2) -> DataFrame:
+    """Per event seen in the first feed: its running count plus the second feed's (0 if none)."""
     return pair_total(_pair_counts(spark, data_dir, first, second))
 
 
@@ -160,6 +162,7 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
+    """Valid log rows archived as JSON lines, one folder per arrival interval, read back."""
     d = new_work_dir(spark, "log-batch-archive")
     cols = ["feed_offset", "ip", "date", "path", "status", "bytes_sent", "agent"]
     sink = jobs.archive_batches(_logs(spark, data_dir), f"{d}/archive", f"{d}/checkpoint", interval, cols)
@@ -203,6 +206,7 @@ def envelope_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_log_counts(spark: SparkSession, data_dir: str, column: str = "agent") -> DataFrame:
+    """Running counts of valid log envelopes by a chosen log field, snapshotted per batch."""
     if column not in LOG_FIELDS_TEXT:
         raise ValueError(f"column must be one of {LOG_FIELDS_TEXT}")
     d = new_work_dir(spark, "envelope-log-counts")
