@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.records import (parse_access_logs, parse_event_envelopes, parse_event_lines,
                                        parse_log_envelopes, parse_rating_lines)
-from tessera.plans.events import pair_join, pair_total, running_totals, valid_events
+from tessera.plans.events import pair_total, running_totals, valid_events
 from tessera.plans.logs import JOIN_COLUMNS, request_counts
 from tessera.session import new_work_dir
 from tessera.sources.tables import stream_table
@@ -29,8 +29,12 @@ FILES_PER_BATCH = 1000
 LOG_FIELDS_TEXT = ("ip", "date", "path", "status", "bytes_sent", "agent")
 
 
+def _parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH))
+
+
 def _events(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
-    return valid_events(parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH)), sources)
+    return valid_events(_parse_events(spark, data_dir), sources)
 
 
 def event_running_counts(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
@@ -71,10 +75,11 @@ def event_counts_fan_out(spark: SparkSession, data_dir: str, interval: str = "1
 
 def _pair_counts(spark: SparkSession, data_dir: str, first: int, second: int) -> DataFrame:
     d = new_work_dir(spark, "event-pair-join")
-    parsed = parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH))
-    feeds = [valid_events(parsed, [first]), valid_events(parsed, [second])]
-    sink = jobs.tagged_counts(jobs.union_tagged(feeds, "side"), ["event"], "side", [1, 2],
-                              f"{d}/state", f"{d}/checkpoint")
+    # Both feeds arrive in one table, so one stream read serves both: rows are tagged by their
+    # feed and one aggregation counts each side.  Feeds arriving as separate streams are
+    # combined with ``jobs.union_tagged`` instead.
+    both = valid_events(_parse_events(spark, data_dir), [first, second])
+    sink = jobs.tagged_counts(both, ["event"], "source", [first, second], f"{d}/state", f"{d}/checkpoint")
     counts = sink.latest(spark, "event string, n_1 bigint, n_2 bigint")
     tagged = counts.select("event", F.col("n_1").alias("a"), F.col("n_2").alias("b"))
     return (tagged.where(F.col("a") > 0)
