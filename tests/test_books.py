@@ -102,3 +102,16 @@ def test_books_from_text_files(spark, sf001, scratch):
     assert_same(from_files, books.book_word_counts(spark, sf001).collect())
     books.save_word_counts(from_files, os.path.join(scratch, "counts"))
     assert spark.read.parquet(os.path.join(scratch, "counts")).count() == from_files.count()
+
+
+def test_global_rank_with_adaptive_partitions(spark):
+    from tessera.operators.ranking import global_rank
+
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(0, 3000).select((F.col("id") % 11).alias("v"), F.col("id"))
+        ranked = global_rank(df, [F.asc("v"), F.desc("id")]).orderBy("rank").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [r["rank"] for r in ranked] == list(range(1, 3001))
+    assert [(r.v, -r.id) for r in ranked] == sorted((r.v, -r.id) for r in ranked)
