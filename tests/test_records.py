@@ -142,3 +142,20 @@ def test_ordered_concat_spans_buckets(spark):
     df = spark.createDataFrame(rows, "u int, t int, off int, m int")
     out = ordered_concat(df, ["u"], F.col("m"), ["t", "off"], F.floor(F.col("t") / 10), ",", "movies").first()
     assert (out.movies, out.n) == ("11,12,14,10,13", 5)
+
+
+def test_envelopes_written_by_shard(spark, sf001, scratch):
+    import json
+    import os
+
+    envelopes = logs.log_envelope_publish(spark, sf001, out_dir=f"{scratch}/env")
+    folders = sorted(f for f in os.listdir(f"{scratch}/env") if f.startswith("shard="))
+    assert folders and all(0 <= int(f.split("=")[1]) < 4 for f in folders)
+    written = spark.read.text(f"{scratch}/env")
+    assert written.count() == envelopes.count() == spark.read.parquet(f"{sf001}/log_lines.parquet").count()
+    # Equal keys share a shard, ids are distinct, and every envelope has exactly three keys.
+    assert envelopes.groupBy("partition_key").agg(F.count_distinct("shard").alias("s")).where("s > 1").count() == 0
+    sample = [json.loads(r.data) for r in envelopes.limit(50).collect()]
+    assert all(set(d) == {"value", "timestamp", "id"} for d in sample)
+    ids = envelopes.select(F.get_json_object("data", "$.id").alias("id"))
+    assert ids.distinct().count() == ids.count()
