@@ -166,10 +166,14 @@ def ratings_append_feed(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 
 def raters_in_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users present in the stored ratings and among valid live-feed ratings."""
-    stored = load_ratings(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id")
-    feed = feed_ratings(spark, data_dir).select("user_id")
-    return stored.intersect(feed)
+    """Distinct users present in the stored ratings and among valid live-feed ratings.
+
+    Both sides are reduced to distinct users first (partial aggregation per task), so the
+    semi join sees one row per user instead of one per rating; this is the set intersection
+    written so that the large side never travels row by row."""
+    stored = load_ratings(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    feed = feed_ratings(spark, data_dir).select("user_id").distinct()
+    return stored.join(feed, "user_id", "left_semi")
 
 
 def split_part(seed: int, train_share: float, *cols: str):
