@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.records import (parse_access_logs, parse_event_envelopes, parse_event_lines,
                                        parse_log_envelopes, parse_rating_lines)
 from tessera.plans.events import pair_total, running_totals, valid_events
-from tessera.plans.logs import JOIN_COLUMNS, request_counts
+from tessera.plans.logs import JOIN_COLUMNS, request_counts, three_feed_join
 from tessera.session import new_work_dir
 from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
@@ -162,8 +162,8 @@ def rating_sliding_windows(spark: SparkSession, data_dir: str, length: str = "4
 # Access-log feeds
 
 
-def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_access_logs(stream_table(spark, data_dir, "log_lines", FILES_PER_BATCH)).where("is_valid")
+def _logs(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return parse_access_logs(stream_table(spark, data_dir, "log_lines", files_per_batch)).where("is_valid")
 
 
 def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
@@ -176,6 +176,24 @@ def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hou
     return sink.read(spark, schema).select("batch_start", *cols)
 
 
+def log_three_stream_join(spark: SparkSession, data_dir: str, column: str = "path",
+                          interval: str = "1 hour", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The three-feed join per arrival interval, fed by the stream: each micro-batch archives
+    its valid rows under their interval (a retried batch replaces its own files), and the join
+    runs over the archived intervals, so an interval split across micro-batches still joins
+    as a whole."""
+    if column not in JOIN_COLUMNS:
+        raise ValueError(f"column must be one of {JOIN_COLUMNS}")
+    d = new_work_dir(spark, "log-three-feed-join")
+    keep = ["feed_offset", "source", "arrived_at", column]
+    sink = jobs.archive_batches(_logs(spark, data_dir, files_per_batch), f"{d}/archive", f"{d}/checkpoint",
+                                interval, keep)
+    types = {"path": "string", "ip": "string", "status": "int", "agent": "string"}
+    schema = (f"batch_start timestamp, feed_offset bigint, source int, arrived_at timestamp, "
+              f"{column} {types[column]}, batch string, batch_id int")
+    return three_feed_join(sink.read(spark, schema).select(*keep), column, interval)
+
+
 def log_path_request_counts(spark: SparkSession, data_dir: str, column: str = "path",
                             interval: str = "1 hour") -> DataFrame:
     """Running per-key counts over the three-feed join: the stream keeps (a, b, c) per arrival

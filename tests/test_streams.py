@@ -191,6 +191,7 @@ STREAM_CASES = [
     (streams.event_counts_with_lookup, events.EVENT_COUNTS_WITH_LOOKUP_SQL, "event_lines"),
     (streams.event_counts_restart, events.EVENT_RUNNING_COUNTS_SQL, "event_lines"),
     (streams.log_path_request_counts, logs.LOG_PATH_REQUEST_COUNTS_SQL, "log_lines"),
+    (streams.log_three_stream_join, logs.LOG_THREE_STREAM_JOIN_SQL, "log_lines"),
     (streams.rating_sliding_windows, streams.RATING_SLIDING_WINDOWS_SQL, "rating_lines"),
 ]
 
@@ -218,3 +219,23 @@ def test_rating_file_streams(spark, scratch):
     expected = [(1, 4.0), (1, 5.0), (2, 3.5)]
     assert sorted(tuple(r) for r in plain.collect()) == expected
     assert sorted(tuple(r) for r in as_sql.collect()) == expected
+
+
+def test_three_feed_join_whole_across_split_intervals(spark, sf001, scratch):
+    source = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    # Slices by offset cut arrival intervals in the middle, so intervals span micro-batches.
+    for p in slices(source, "feed_offset", 5):
+        write_slice(p, f"{scratch}/log_lines.parquet")
+    keep = ["feed_offset", "source", "arrived_at", "path"]
+    sink = jobs.archive_batches(streams._logs(spark, scratch, 1), f"{scratch}/archive", f"{scratch}/ck",
+                                "1 hour", keep)
+    archived = sink.read(spark, "batch_start timestamp, feed_offset bigint, source int, "
+                                "arrived_at timestamp, path string, batch string, batch_id int")
+    assert archived.select("batch_id").distinct().count() == 5
+    split = archived.groupBy("batch").agg(F.count_distinct("batch_id").alias("k")).where("k > 1").count()
+    assert split > 0
+    got = logs.three_feed_join(archived.select(*keep))
+    expected = logs.log_three_stream_join(spark, sf001)
+    assert normalize(got.collect()) == normalize(expected.collect())
+    assert normalize(streams.log_three_stream_join(spark, scratch, files_per_batch=1).collect()) == \
+        normalize(expected.collect())
