@@ -228,14 +228,18 @@ def envelope_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.latest(spark, "event string, n bigint")
 
 
-def envelope_log_counts(spark: SparkSession, data_dir: str, column: str = "agent") -> DataFrame:
+def envelope_log_counts(spark: SparkSession, data_dir: str, column: str = "agent",
+                        state_partitions: int | None = None) -> DataFrame:
     """Running counts of valid log envelopes by a chosen log field, snapshotted per batch."""
     if column not in LOG_FIELDS_TEXT:
         raise ValueError(f"column must be one of {LOG_FIELDS_TEXT}")
     d = new_work_dir(spark, "envelope-log-counts")
     valid = parse_log_envelopes(_envelopes(spark, data_dir, "log-feed")).where("is_valid")
     keyed = valid.select(F.col(column).cast("string").alias("key"))
-    sink = jobs.running_counts(keyed, ["key"], f"{d}/snapshots", f"{d}/checkpoint")
+    # Keyed by a client address the state holds one row per address; give such a job more
+    # state partitions than the default.
+    sink = jobs.running_counts(keyed, ["key"], f"{d}/snapshots", f"{d}/checkpoint",
+                               state_partitions=state_partitions)
     return sink.latest(spark, "key string, n bigint")
 
 

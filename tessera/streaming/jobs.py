@@ -9,7 +9,9 @@ run.
 
 Every job takes ``every``: left out, it processes what is available and stops (replays and
 scheduled catch-up runs); given (``"1 hour"``), it starts a live query with one trigger per
-interval and returns while it runs (the returned sink's ``query`` stops it).
+interval and returns while it runs (the returned sink's ``query`` stops it).  Stateful jobs
+take ``state_partitions``, fixed at the first start; by default the session's shuffle
+partitions, capped at twice the task slots.
 
 Running state lives in the state store behind the checkpoint (RocksDB when the session is built
 with :func:`tessera.session.get_session`), so it is kept for any number of keys and survives a
@@ -28,9 +30,9 @@ from tessera.streaming.sinks import (BatchTableSink, ChangeLogSink, SnapshotSink
 
 
 def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | None,
-           every: str | None = None):
+           every: str | None = None, state_partitions: int | None = None):
     writer = stream.writeStream.outputMode(mode).foreachBatch(handler)
-    return run_available(writer, checkpoint, name, every)
+    return run_available(writer, checkpoint, name, every, state_partitions)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -54,17 +56,19 @@ def parse_with_rejects(parsed: DataFrame, valid_path: str, reject_path: str, che
 
 
 def running_counts(keyed: DataFrame, keys: Sequence[str], snapshot_path: str, checkpoint: str,
-                   name: str | None = None, every: str | None = None) -> SnapshotSink:
+                   name: str | None = None, every: str | None = None,
+                   state_partitions: int | None = None) -> SnapshotSink:
     """All-time row count per key, the complete table emitted on every trigger (unchanged keys
     included) and snapshotted under the batch id."""
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     sink = SnapshotSink(snapshot_path)
-    sink.query = _start(counts, "complete", sink, checkpoint, name, every)
+    sink.query = _start(counts, "complete", sink, checkpoint, name, every, state_partitions)
     return sink
 
 
 def interval_counts(keyed: DataFrame, keys: Sequence[str], interval: str, log_path: str,
-                    checkpoint: str, slide: str | None = None, every: str | None = None) -> ChangeLogSink:
+                    checkpoint: str, slide: str | None = None, every: str | None = None,
+                    state_partitions: int | None = None) -> ChangeLogSink:
     """Row count per arrival window and key, in update mode: each batch writes only the windows
     it changed.  ``slide`` makes the windows overlap."""
     w = F.window("arrived_at", interval, slide) if slide else F.window("arrived_at", interval)
@@ -72,13 +76,14 @@ def interval_counts(keyed: DataFrame, keys: Sequence[str], interval: str, log_pa
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *keys, "n"))
     sink = ChangeLogSink(log_path)
-    sink.query = _start(counts, "update", sink, checkpoint, None, every)
+    sink.query = _start(counts, "update", sink, checkpoint, None, every, state_partitions)
     return sink
 
 
 def tagged_counts(tagged: DataFrame, keys: Sequence[str], tag: str, tags: Sequence,
                   snapshot_path: str, checkpoint: str, interval: str | None = None,
-                  mode: str = "complete", every: str | None = None) -> SnapshotSink | ChangeLogSink:
+                  mode: str = "complete", every: str | None = None,
+                  state_partitions: int | None = None) -> SnapshotSink | ChangeLogSink:
     """One aggregation over a union of several streams, each row tagged with its stream:
     ``n_<i>`` counts the rows of the i-th tag per key (and per arrival interval when given).
     This is how running counts of several streams are joined: Structured Streaming cannot
@@ -89,7 +94,7 @@ def tagged_counts(tagged: DataFrame, keys: Sequence[str], tag: str, tags: Sequen
     counts = tagged.groupBy(*group).agg(
         *[F.count_if(F.col(tag) == t).alias(f"n_{i + 1}") for i, t in enumerate(tags)])
     sink = SnapshotSink(snapshot_path) if mode == "complete" else ChangeLogSink(snapshot_path)
-    sink.query = _start(counts, mode, sink, checkpoint, None, every)
+    sink.query = _start(counts, mode, sink, checkpoint, None, every, state_partitions)
     return sink
 
 
@@ -135,7 +140,7 @@ def archive_batches(valid: DataFrame, path: str, checkpoint: str, interval: str
 
 def keyed_state(stream: DataFrame, key: str, update: Callable, value_col: str, state_schema: str,
                 output_schema: str, log_path: str, checkpoint: str,
-                every: str | None = None) -> ChangeLogSink:
+                every: str | None = None, state_partitions: int | None = None) -> ChangeLogSink:
     """Keep caller-defined state per key across batches.
 
     ``update(key, values: pandas.Series, state: tuple | None) -> tuple`` folds a batch's new
@@ -161,7 +166,7 @@ def keyed_state(stream: DataFrame, key: str, update: Callable, value_col: str, s
         step, outputStructType=output_schema, stateStructType=state_schema,
         outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
     sink = ChangeLogSink(log_path)
-    sink.query = _start(out, "update", sink, checkpoint, None, every)
+    sink.query = _start(out, "update", sink, checkpoint, None, every, state_partitions)
     return sink
 
 
