@@ -30,7 +30,7 @@ LOG_FIELDS_TEXT = ("ip", "date", "path", "status", "bytes_sent", "agent")
 
 
 def _parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH))
+    return parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH, ("feed_offset",)))
 
 
 def _events(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
@@ -130,7 +130,7 @@ def event_custom_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_rating_lines(stream_table(spark, data_dir, "rating_lines", FILES_PER_BATCH),
+    return parse_rating_lines(stream_table(spark, data_dir, "rating_lines", FILES_PER_BATCH, ("feed_offset",)),
                               keep=("feed_offset", "arrived_at", "line"))
 
 
@@ -163,7 +163,7 @@ def rating_sliding_windows(spark: SparkSession, data_dir: str, length: str = "4
 
 
 def _logs(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    return parse_access_logs(stream_table(spark, data_dir, "log_lines", files_per_batch)).where("is_valid")
+    return parse_access_logs(stream_table(spark, data_dir, "log_lines", files_per_batch, ("feed_offset",))).where("is_valid")
 
 
 def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
@@ -178,19 +178,17 @@ def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hou
 
 def log_three_stream_join(spark: SparkSession, data_dir: str, column: str = "path",
                           interval: str = "1 hour", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The three-feed join per arrival interval, fed by the stream: each micro-batch archives
-    its valid rows under their interval (a retried batch replaces its own files), and the join
-    runs over the archived intervals, so an interval split across micro-batches still joins
-    as a whole."""
+    """The three-feed join per arrival interval, fed by the stream: each micro-batch stores the
+    narrow columns of its valid rows once (a retried batch replaces its own folder), and the
+    join runs over the stored rows by arrival interval, so an interval split across
+    micro-batches still joins as a whole."""
     if column not in JOIN_COLUMNS:
         raise ValueError(f"column must be one of {JOIN_COLUMNS}")
     d = new_work_dir(spark, "log-three-feed-join")
     keep = ["feed_offset", "source", "arrived_at", column]
-    sink = jobs.archive_batches(_logs(spark, data_dir, files_per_batch), f"{d}/archive", f"{d}/checkpoint",
-                                interval, keep)
+    sink = jobs.stage_rows(_logs(spark, data_dir, files_per_batch), f"{d}/rows", f"{d}/checkpoint", keep)
     types = {"path": "string", "ip": "string", "status": "int", "agent": "string"}
-    schema = (f"batch_start timestamp, feed_offset bigint, source int, arrived_at timestamp, "
-              f"{column} {types[column]}, batch string, batch_id int")
+    schema = f"feed_offset bigint, source int, arrived_at timestamp, {column} {types[column]}"
     return three_feed_join(sink.read(spark, schema).select(*keep), column, interval)
 
 
@@ -216,7 +214,7 @@ def log_path_request_counts(spark: SparkSession, data_dir: str, column: str = "p
 
 
 def _envelopes(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
-    return stream_table(spark, data_dir, "envelopes", FILES_PER_BATCH).where(F.col("stream") == stream)
+    return stream_table(spark, data_dir, "envelopes", FILES_PER_BATCH, ("shard_id", "seq_no")).where(F.col("stream") == stream)
 
 
 def envelope_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

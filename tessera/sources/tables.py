@@ -23,16 +23,26 @@ def _watch_pattern(path: str) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 spread_keys: tuple[str, ...] = ()) -> DataFrame:
     """Unbounded scan of a stored table: files already present form the backlog, files added
     later arrive as new micro-batches.  The schema is taken from the stored files (a metadata
-    read), since a streaming source needs it declared up front."""
+    read), since a streaming source needs it declared up front.
+
+    With ``spread_keys``, a table that starts with fewer than half as many files as there are
+    task slots is hash-spread over the slots before the per-row work that follows (each file
+    would otherwise be parsed by one task); tables with many files are left as the source
+    splits them, so no shuffle is added at scale."""
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_watch_pattern(path))
+    stream = reader.parquet(_watch_pattern(path))
+    slots = spark.sparkContext.defaultParallelism
+    if spread_keys and len(stored.inputFiles()) * 2 <= slots:
+        stream = stream.repartition(slots, *spread_keys)
+    return stream
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -119,6 +119,15 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
     return path
 
 
+def stage_rows(stream: DataFrame, path: str, checkpoint: str, columns: Sequence[str],
+               every: str | None = None) -> BatchTableSink:
+    """Store the given columns of each micro-batch once, as Parquet under the batch id (a
+    retried batch replaces its own folder), for batch work that needs whole intervals."""
+    sink = BatchTableSink(path, prepare=lambda batch: batch.select(*columns))
+    sink.query = _start(stream, "append", sink, checkpoint, None, every)
+    return sink
+
+
 def archive_batches(valid: DataFrame, path: str, checkpoint: str, interval: str = "1 hour",
                     columns: Sequence[str] = (), every: str | None = None) -> BatchTableSink:
     """JSON-lines archive with one folder per arrival interval (``batch=<start>``), holding one
