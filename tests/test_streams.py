@@ -239,3 +239,33 @@ def test_three_feed_join_whole_across_split_intervals(spark, sf001, scratch):
     assert normalize(got.collect()) == normalize(expected.collect())
     assert normalize(streams.log_three_stream_join(spark, scratch, files_per_batch=1).collect()) == \
         normalize(expected.collect())
+
+
+def test_watched_text_and_envelope_folders(spark, sf001, scratch):
+    from tessera.functions.records import parse_event_envelopes
+    from tessera.sources.streams import watch_json_envelopes, watch_text_lines
+
+    lines = [r.line for r in spark.read.parquet(f"{sf001}/event_lines.parquet").collect()]
+    os.makedirs(f"{scratch}/lines")
+    for i in range(3):
+        part = [ln for j, ln in enumerate(lines) if j % 3 == i and "\n" not in ln and "\r" not in ln]
+        with open(f"{scratch}/lines/part{i}.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(part) + "\n")
+    parsed = parse_event_lines(watch_text_lines(spark, f"{scratch}/lines", 1), line_col="value", keep=())
+    sink = jobs.running_counts(parsed.where("is_valid"), ["event"], f"{scratch}/s1", f"{scratch}/c1")
+    kept = [ln for ln in lines if "\n" not in ln and "\r" not in ln]
+    expected = (parse_event_lines(spark.createDataFrame([(ln,) for ln in kept], "line string"), keep=())
+                .where("is_valid").groupBy("event").count().collect())
+    assert normalize(sink.latest(spark).collect()) == normalize(expected)
+
+    env = spark.read.parquet(f"{sf001}/envelopes.parquet").where("stream = 'event-feed'")
+    # JSON-lines files hold one record per line, so multi-line (indented) records are left out.
+    data = [r.data for r in env.collect() if "\n" not in r.data]
+    os.makedirs(f"{scratch}/env")
+    with open(f"{scratch}/env/part0.json", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(data) + "\n")
+    decoded = parse_event_envelopes(watch_json_envelopes(spark, f"{scratch}/env"), keep=())
+    sink2 = jobs.running_counts(decoded.where("is_valid"), ["event"], f"{scratch}/s2", f"{scratch}/c2")
+    expected2 = (parse_event_envelopes(spark.createDataFrame([(x,) for x in data], "data string"), keep=())
+                 .where("is_valid").groupBy("event").count().collect())
+    assert normalize(sink2.latest(spark).collect()) == normalize(expected2)
