@@ -115,3 +115,31 @@ def test_global_rank_with_adaptive_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [r["rank"] for r in ranked] == list(range(1, 3001))
     assert [(r.v, -r.id) for r in ranked] == sorted((r.v, -r.id) for r in ranked)
+
+
+def _python_tokens(text_value: str) -> list[tuple[int, int, str]]:
+    """The cleaning and tokenizing rules written out in plain Python, for comparison."""
+    out = []
+    for line_no, line in enumerate(text_value.split("\n")):
+        clean = line.replace("\ufeff\r", "").replace("\t", " ")
+        clean = "".join(ch for ch in clean if ch not in "\n\r()'\",.*")
+        if clean == "":
+            continue
+        collapsed = " ".join(clean.split())
+        for token_no, word in enumerate(collapsed.lower().split(" ")):
+            out.append((line_no, token_no, word))
+    return out
+
+
+def test_tokens_match_plain_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = (list("abcdefXYZ ") * 4 + ["\t", "\r", "\n", "\ufeff", "\x1c", "\x1f", "\u3000", "\u00a0",
+                                          " ", "(", ")", "'", '"', ",", ".", "*", ";", "!", "-",
+                                          "\u201c", "\u201d", "\u03a3", "\u0130", "\u00df", "\u00e9", "\u0416"])
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 120))) for _ in range(300)]
+    df = spark.createDataFrame([(i, "c", t) for i, t in enumerate(texts)], "doc_id long, corpus string, text string")
+    got = sorted((r.doc_id, r.line_no, r.token_no, r.word) for r in text.book_tokens(df).collect())
+    expected = sorted((i, *tok) for i, t in enumerate(texts) for tok in _python_tokens(t))
+    assert got == expected
