@@ -159,3 +159,30 @@ def test_envelopes_written_by_shard(spark, sf001, scratch):
     assert all(set(d) == {"value", "timestamp", "id"} for d in sample)
     ids = envelopes.select(F.get_json_object("data", "$.id").alias("id"))
     assert ids.distinct().count() == ids.count()
+
+
+def test_access_log_parser_matches_python_re(spark):
+    import random
+    import re
+
+    ws = r"[\s\x1c-\x1f]+"
+    pattern = re.compile(r"([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})" + ws + "-" + ws + r"\[(.*)\]"
+                         + ws + r'"(/[/.a-zA-Z0-9-]*)"' + ws + "([0-9]{3})" + ws + "([0-9]+)" + ws + '"(.*)"')
+    rng = random.Random(11)
+    base = ['10.0.{}.{} - [2026-06-01 10:00:{:02d}] "/p{}" {} {} "agent/{}"'.format(
+        rng.randint(0, 300), rng.randint(0, 9), rng.randint(0, 59), rng.choice(["", "/x", "_y", "?q", " s"]),
+        rng.choice([200, 404, 5000]), rng.randint(0, 99999), rng.randint(0, 3)) for _ in range(300)]
+    noise = [" ", "\t", "\u3000", "]", "[", '"', "\n", "\r", "-", "\u00e9", "1234."]
+    lines = []
+    for line in base:
+        chars = list(line)
+        for _ in range(rng.randint(0, 3)):
+            chars.insert(rng.randint(0, len(chars)), rng.choice(noise))
+        lines.append("".join(chars))
+    got = parse_access_logs(_lines(spark, lines)).orderBy("feed_offset").collect()
+    for row, line in zip(got, lines):
+        m = pattern.search(line)
+        assert row.is_valid == (m is not None), line
+        if m:
+            assert (row.ip, row.date, row.path, row.status, row.bytes_sent, row.agent) == \
+                (m.group(1), m.group(2), m.group(3), int(m.group(4)), int(m.group(5)), m.group(6)), line
