@@ -186,3 +186,59 @@ def test_access_log_parser_matches_python_re(spark):
         if m:
             assert (row.ip, row.date, row.path, row.status, row.bytes_sent, row.agent) == \
                 (m.group(1), m.group(2), m.group(3), int(m.group(4)), int(m.group(5)), m.group(6)), line
+
+
+def _python_rating(line: str):
+    parts = line.split(":")
+    if len(parts) < 3:
+        return None
+    u, m, r = (p.strip() for p in parts[:3])
+    import re
+
+    if not (re.fullmatch(r"[+-]?[0-9]+", u) and re.fullmatch(r"[+-]?[0-9]+", m)
+            and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", r)):
+        return None
+    if not all(-2**31 <= int(x) < 2**31 for x in (u, m)):
+        return None
+    return int(u), int(m), float(r)
+
+
+def _python_event(line: str):
+    import re
+
+    parts = line.split(";")
+    if len(parts) < 2 or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", parts[0]):
+        return None
+    stamp = parts[0] if "." in parts[0] else parts[0] + ".0"
+    try:
+        when = dt.datetime.strptime(stamp, "%Y-%m-%d %H:%M:%S.%f")
+    except ValueError:
+        return None
+    return when, parts[1].replace("\r", "").replace("\n", "")
+
+
+def test_rating_and_event_parsers_match_python(spark):
+    import random
+
+    rng = random.Random(5)
+    pieces = ["1", "42", "-7", "+3", " 5 ", "4.5", "4.", ".5", "x", "", "99999999999", "2147483647",
+              "2147483648", "\r", "3\r"]
+    ratings = [":".join(rng.choice(pieces) for _ in range(rng.randint(1, 4))) for _ in range(400)]
+    got = parse_rating_lines(_lines(spark, ratings)).orderBy("feed_offset").collect()
+    for row, line in zip(got, ratings):
+        want = _python_rating(line)
+        assert row.is_valid == (want is not None), line
+        if want:
+            assert (row.user_id, row.movie_id) == want[:2] and abs(row.rating - want[2]) <= 1e-6 * max(1, abs(want[2]))
+
+    stamps = ["2026-06-01 10:00:00", "2026-06-01 10:00:00.5", "2026-02-29 10:00:00", "2024-02-29 23:59:59.999999",
+              "2026-13-01 00:00:00", "2026-06-31 00:00:00", "2026-06-01 24:00:00", " 2026-06-01 10:00:00",
+              "2026-06-01T10:00:00", "2026-06-01 10:00:00.1234567"]
+    names = ["event1", " EVENT2 ", "", "e\r\n", "a;b"]
+    events = [rng.choice(stamps) + rng.choice([";", ":", ""]) + rng.choice(names) for _ in range(400)]
+    got = parse_event_lines(_lines(spark, events)).orderBy("feed_offset").collect()
+    for row, line in zip(got, events):
+        want = _python_event(line)
+        assert row.is_valid == (want is not None), line
+        if want:
+            assert (row.dt, row.event) == want, line
