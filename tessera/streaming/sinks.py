@@ -139,6 +139,10 @@ class BatchTableSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
         rows = rows.withColumn("batch_id", F.lit(batch_id))
+        if self.partition_by:
+            # Group each folder's rows into few tasks (few files per folder); adaptive
+            # execution splits a folder that holds too many rows for one task.
+            rows = rows.hint("rebalance", *self.partition_by)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, "batch_id").format(self.fmt).save(self.path))
 
