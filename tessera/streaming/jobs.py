@@ -25,7 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.streaming.sinks import (BatchTableSink, ChangeLogSink, SnapshotSink, fan_out,
+from tessera.streaming.sinks import (BatchTableSink, ChangeLogSink, SnapshotSink, fan_out, preview,
                                      run_available)
 
 
@@ -68,15 +68,17 @@ def running_counts(keyed: DataFrame, keys: Sequence[str], snapshot_path: str, ch
 
 def interval_counts(keyed: DataFrame, keys: Sequence[str], interval: str, log_path: str,
                     checkpoint: str, slide: str | None = None, every: str | None = None,
-                    state_partitions: int | None = None) -> ChangeLogSink:
+                    state_partitions: int | None = None, show_rows: int = 0) -> ChangeLogSink:
     """Row count per arrival window and key, in update mode: each batch writes only the windows
-    it changed.  ``slide`` makes the windows overlap."""
+    it changed.  ``slide`` makes the windows overlap.  With ``show_rows`` each batch's changed
+    counts are also printed (at most that many rows) for monitoring."""
     w = F.window("arrived_at", interval, slide) if slide else F.window("arrived_at", interval)
     counts = (keyed.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *keys, "n"))
     sink = ChangeLogSink(log_path)
-    sink.query = _start(counts, "update", sink, checkpoint, None, every, state_partitions)
+    handler = fan_out(sink, preview("interval counts", show_rows)) if show_rows else sink
+    sink.query = _start(counts, "update", handler, checkpoint, None, every, state_partitions)
     return sink
 
 

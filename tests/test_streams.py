@@ -269,3 +269,11 @@ def test_watched_text_and_envelope_folders(spark, sf001, scratch):
     expected2 = (parse_event_envelopes(spark.createDataFrame([(x,) for x in data], "data string"), keep=())
                  .where("is_valid").groupBy("event").count().collect())
     assert normalize(sink2.latest(spark).collect()) == normalize(expected2)
+
+
+def test_interval_counts_can_show_each_batch(spark, sf001, scratch, capsys):
+    write_slice(spark.read.parquet(f"{sf001}/event_lines.parquet"), f"{scratch}/event_lines.parquet")
+    valid = valid_events(parse_event_lines(stream_table(spark, scratch, "event_lines")))
+    jobs.interval_counts(valid, ["event"], "1 hour", f"{scratch}/c", f"{scratch}/ck", show_rows=3)
+    shown = capsys.readouterr().out.splitlines()
+    assert shown[0] == "--- interval counts (batch 0) ---" and len(shown) == 4
