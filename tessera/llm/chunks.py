@@ -9,11 +9,13 @@ cut by a slower pattern.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import DataType
 
 # Characters with the Unicode property White_Space.
 WHITE = r"\t-\r \x85\xa0  -     　"
@@ -21,10 +23,16 @@ _INNER_SPACE = re.compile(f"[{WHITE}] (?:[{WHITE}]|\\Z)")
 _CHUNK = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 _SAFE_CUT = re.compile(f"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SEGMENT_CHARS = 1 << 20
 
 
+def arrow_column(kind: str | DataType) -> Callable:
+    """An Arrow function of columns that Spark runs once for a row, however often the result is
+    used.  Spark may otherwise repeat a function in each expression that refers to its column."""
+    return lambda function: arrow_udf(function, kind).asNondeterministic()
+
+
 class Numbering(dict):
     """Numbers keys in the order in which they are first asked for; ``new`` lists the latest."""
 
@@ -71,7 +79,7 @@ class ChunkCache:
     chunks, which bounds a worker's memory.
     """
 
-    def __init__(self, special: tuple[str, ...] = (), limit: int = 700_000) -> None:
+    def __init__(self, special: tuple[str, ...] = (), limit: int = 500_000) -> None:
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.limit = limit
         self.clear()

@@ -18,8 +18,8 @@ from html.parser import HTMLParser
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import arrow_udf
 
+from tessera.llm.chunks import arrow_column
 from tessera.session import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -175,7 +175,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", to: str = "text") ->
     """
     ship_package(pages.sparkSession)
 
-    @arrow_udf("string")
+    @arrow_column("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([main_text(x.as_py()) for x in batch], pa.string())

@@ -20,9 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.chunks import ChunkCache, slices, spans, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, slices, spans, sums
 from tessera.session import ship_package
 
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -277,7 +276,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", to:
     ship_package(docs.sparkSession)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("shares", pa.list_(pa.float64()))])
 
-    @arrow_udf("lang string, score double, shares array<double>")
+    @arrow_column("lang string, score double, shares array<double>")
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _kept(model.key).setdefault("scores", ScoreCache(model))
         for batch in batches:

@@ -18,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.chunks import ChunkCache, binary_array, slices, spans, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, binary_array, slices, spans, sums
 from tessera.session import ship_package
 
 # How byte-level vocabularies cut a text into words.
@@ -182,7 +181,7 @@ def encode(docs: DataFrame, path: str, text: str | Column = "text", to: str = "t
     """
     ship_package(docs.sparkSession)
 
-    @arrow_udf("binary")
+    @arrow_column("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _cache(path)
         for batch in batches:
@@ -202,7 +201,7 @@ def decode(docs: DataFrame, path: str, ids: str | Column = "token_ids", to: str
     """
     ship_package(docs.sparkSession)
 
-    @arrow_udf("string")
+    @arrow_column("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(path)
         for batch in batches:

@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType
 
+from tessera.llm.chunks import arrow_column
 from tessera.session import new_work_dir, ship_package
 
 SAMPLE_ROWS = 6000
@@ -155,7 +155,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _routed(router: Router):
-    @arrow_udf(ArrayType(IntegerType()))
+    @arrow_column(ArrayType(IntegerType()))
     def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array(router.route(_matrix(batch)) if len(batch) else [], pa.list_(pa.int32()))

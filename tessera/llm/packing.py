@@ -16,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from tessera.llm.chunks import binary_array, slices
+from tessera.llm.chunks import arrow_column, binary_array, slices
 from tessera.llm.merge_rounds import MergeTable, TokenCache
 from tessera.session import ship_package
 
@@ -49,7 +48,7 @@ def _cache(path: str) -> NormalisedTokenCache:
 
 
 def _token_ids(path: str, end_id: int):
-    @arrow_udf("binary")
+    @arrow_column("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _cache(path)
         for batch in batches:

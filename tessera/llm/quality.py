@@ -17,9 +17,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.chunks import ChunkCache, slices, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, slices, sums
 from tessera.session import ship_package
 
 SAMPLE_ROWS = 4000
@@ -167,7 +166,7 @@ def metadata_numbers(categories: list[str], size_col: str) -> Column:
 
 
 def _features():
-    @arrow_udf("words array<int>, shape array<double>")
+    @arrow_column("words array<int>, shape array<double>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("words", pa.list_(pa.int32())), ("shape", pa.list_(pa.float64()))])
         for batch in batches:
@@ -215,7 +214,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     """
     ship_package(docs.sparkSession)
 
-    @arrow_udf("text_score double, metadata_score double, score double")
+    @arrow_column("text_score double, metadata_score double, score double")
     def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, metadata in batches:
             out, at = [np.empty((0, 3))], 0

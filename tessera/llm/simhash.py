@@ -20,9 +20,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, LongType
 
+from tessera.llm.chunks import arrow_column
 from tessera.llm.components import components
 from tessera.session import new_work_dir, ship_package
 
@@ -47,7 +47,7 @@ def fingerprint(text: bytes | None, shingle_words: int, seed: int = 42) -> int:
 
 def fingerprints(shingle_words: int):
     """A column function: the fingerprint of a binary text as a signed 64-bit integer."""
-    @arrow_udf("long")
+    @arrow_column("long")
     def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([fingerprint(x.as_py(), shingle_words) for x in batch], pa.int64())
@@ -62,7 +62,7 @@ def covering_masks(free: int, distance: int) -> list[int]:
     return [sum(1 << bit for k, bit in enumerate(bits) if ((k % len(vectors) + 1) & v).bit_count() % 2) for v in vectors]
 
 
-@arrow_udf(ArrayType(LongType()))
+@arrow_column(ArrayType(LongType()))
 def _bucket_links(buckets: pa.Array, distances: pa.Array) -> pa.Array:
     """For each member of a bucket the smallest one that it reaches by links in the bucket."""
     out = []

@@ -15,9 +15,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.chunks import ChunkCache, slices, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, slices, sums
 from tessera.llm.merge_rounds import BYTE_LEVEL_WORDS, MergeTable
 from tessera.session import ship_package
 
@@ -101,7 +100,7 @@ def count_tokens(docs: DataFrame, path: str, text: str | Column = "text", to: st
     """
     ship_package(docs.sparkSession)
 
-    @arrow_udf("long")
+    @arrow_column("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _cache(path)
         for batch in batches:
