@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tessera.llm.chunks import ChunkCache, arrow_column, binary_array, slices, spans, sums
 from tessera.session import ship_package
@@ -172,26 +173,39 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, path: str, text: str | Column = "text", to: str = "token_ids") -> DataFrame:
+def _decoded(table: MergeTable, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+    """The texts that the ids stand for; ``counts`` has the number of ids of each."""
+    lengths = table.token_lengths[ids]
+    data = table.token_bytes[spans(table.token_starts[ids], lengths)].tobytes()
+    ends = np.cumsum(sums(lengths, counts)).tolist()
+    return [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
+
+
+def encode(docs: DataFrame, path: str, text: str | Column = "text", to: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of a text column as binary: little-endian unsigned 32-bit integers.
 
     Ids equal those of the ``tokenizers`` library without added special tokens.  Special tokens
-    that stand in a text become their own id.  Null and empty texts have no ids.  A column that
-    is already called ``to`` is replaced.
+    that stand in a text become their own id.  Null and empty texts have no ids.  ``decoded``
+    names a further column for the text that the ids decode to.  Columns that already have one
+    of these names are replaced.
     """
     ship_package(docs.sparkSession)
+    kind = pa.struct([("ids", pa.binary()), ("text", pa.string())])
 
-    @arrow_column("binary")
+    @arrow_column("ids binary, text string")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _cache(path)
         for batch in batches:
-            out = [pa.array([], pa.binary())]
+            out = [pa.array([], kind)]
             for part in slices(batch):
                 found, counts = cache.encode(part.to_pylist())
-                out.append(binary_array(found.astype("<u4"), counts * 4))
+                texts = pa.array(_decoded(cache.table, found, counts) if decoded else [None] * len(part), pa.string())
+                out.append(pa.StructArray.from_arrays([binary_array(found.astype("<u4"), counts * 4), texts], fields=[*kind]))
             yield pa.concat_arrays(out)
 
-    return docs.withColumn(to, ids(text))
+    columns = [c for c in docs.columns if c not in (to, decoded)]
+    found = docs.select(*columns, ids(text).alias("encoded text"))
+    return found.select(*columns, F.col("`encoded text`.ids").alias(to), *([F.col("`encoded text`.text").alias(decoded)] if decoded else []))
 
 
 def decode(docs: DataFrame, path: str, ids: str | Column = "token_ids", to: str = "text") -> DataFrame:
@@ -209,10 +223,7 @@ def decode(docs: DataFrame, path: str, ids: str | Column = "token_ids", to: str
             for part in slices(batch):
                 rows = [x or b"" for x in part.to_pylist()]
                 found = np.frombuffer(b"".join(rows), "<u4").astype(np.int64)
-                lengths = table.token_lengths[found]
-                data = table.token_bytes[spans(table.token_starts[found], lengths)].tobytes()
-                ends = np.cumsum(sums(lengths, np.array([len(x) // 4 for x in rows]))).tolist()
-                out.append(pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)], pa.string()))
+                out.append(pa.array(_decoded(table, found, np.array([len(x) // 4 for x in rows])), pa.string()))
             yield pa.concat_arrays(out)
 
     return docs.withColumn(to, texts(ids))

@@ -79,7 +79,7 @@ class Logistic:
     def __init__(self, size: int, dense: int) -> None:
         self.weights, self.dense, self.bias = np.zeros(size), np.zeros(dense), 0.0
 
-    def fit(self, rows: list[np.ndarray], dense: np.ndarray, labels: np.ndarray, steps: int = 150, rate: float = 0.1, least_rows: int = 3) -> None:
+    def fit(self, rows: list[np.ndarray], dense: np.ndarray, labels: np.ndarray, steps: int = 150, rate: float = 0.1, least_rows: int = 3, penalty: float = 5e-3) -> None:
         """Features of fewer than ``least_rows`` rows keep weight 0.  Both classes weigh the same."""
         features, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(x) for x in rows])
         common = np.bincount(features, minlength=len(self.weights)) >= least_rows
@@ -93,7 +93,7 @@ class Logistic:
             logit = np.bincount(owner, values[features], len(rows)) + dense @ values[n:-1] + values[-1]
             error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) * weight
             slope = np.concatenate([np.bincount(features, error[owner], n), dense.T @ error, [error.sum()]])
-            slope[:-1] += 1e-4 * values[:-1]
+            slope[:n] += penalty * values[:n]
             first += 0.1 * (slope - first)
             second += 0.01 * (slope ** 2 - second)
             values -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
@@ -130,23 +130,29 @@ class QualityModel:
                 view.fit(*self._view(rows, k), rows["label"].to_numpy(float))
             if not len(pool):
                 break
-            found = [_probability(view.logits(*self._view(pool, k))) for k, view in enumerate(views)]
+            self._calibrate(unseen)
+            found = [_probability(a * view.logits(*self._view(pool, k)) + b) for k, (view, (a, b)) in enumerate(zip(views, self.calibration))]
             for k, p in enumerate(found):  # what one view is sure of teaches the other
                 surest = np.concatenate([np.argsort(-p, kind="stable")[:added], np.argsort(p, kind="stable")[:added]])
                 surest = np.unique(surest[np.maximum(p, 1 - p)[surest] >= sure])
                 extra[1 - k] = pool.iloc[surest].assign(label=(p[surest] > 0.5).astype(int))
+        raw = self._calibrate(unseen)
         if len(unseen):
-            labels = unseen["label"].to_numpy(float)
-            raw = [view.logits(*self._view(unseen, k)) for k, view in enumerate(views)]
-            none = [np.empty(0, np.int64)] * len(unseen)
-            for k, logits in enumerate(raw):
-                scale = Logistic(0, 1)
-                scale.fit(none, logits[:, None], labels)
-                self.calibration[k] = (max(float(scale.dense[0]), 0.0), float(scale.bias))
             both = Logistic(0, 2)
-            both.fit(none, np.stack([a * x + b for (a, b), x in zip(self.calibration, raw)], axis=1), labels)
+            both.fit([np.empty(0, np.int64)] * len(unseen), np.stack([a * x + b for (a, b), x in zip(self.calibration, raw)], axis=1),
+                     unseen["label"].to_numpy(float))
             self.mixture = np.append(np.maximum(both.dense, 0), both.bias)
 
+    def _calibrate(self, unseen: pd.DataFrame) -> list[np.ndarray]:
+        """Fit each view's scale on rows that it has not seen, and return its raw scores there.  A
+        view that tells nothing gets a scale near 0, so it is never sure."""
+        raw = [view.logits(*self._view(unseen, k)) for k, view in enumerate((self.text, self.metadata))] if len(unseen) else []
+        for k, logits in enumerate(raw):
+            scale = Logistic(0, 1)
+            scale.fit([np.empty(0, np.int64)] * len(unseen), logits[:, None], unseen["label"].to_numpy(float))
+            self.calibration[k] = (max(float(scale.dense[0]), 0.0), float(scale.bias))
+        return raw
+
     @staticmethod
     def _view(rows: pd.DataFrame, k: int) -> tuple[list[np.ndarray], np.ndarray]:
         return ([*rows["metadata"]], np.empty((len(rows), 0))) if k else ([*rows["words"]], np.stack([*rows["shape"]]))

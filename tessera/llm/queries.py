@@ -71,8 +71,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     path = tokenizer_path("byte_bpe_50k.json")
-    encoded = merge_rounds.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return merge_rounds.decode(encoded, path, to="decoded").select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return merge_rounds.encode(docs, path, decoded="decoded").select(
         "doc_id", F.shiftright(F.octet_length("token_ids"), 2).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
