@@ -12,7 +12,7 @@ def catalog_id(movie_id: Column) -> Column:
     """The catalog's text id as an int: surrounding spaces removed, then one or more ASCII
     digits that fit an int; anything else is null, never an error."""
     trimmed = F.trim(movie_id)
-    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(r"\A[0-9]+\z"), trimmed.try_cast("int"))
 
 
 def genre_list(genres: Column) -> Column:

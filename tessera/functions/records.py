@@ -134,15 +134,17 @@ ENVELOPE_SCHEMA = T.StructType([
 
 
 def envelope_fields(data: Column) -> dict[str, Column]:
-    """Decoded envelope: ``is_object`` (the text is a JSON object), ``value``, ``timestamp`` and
-    ``id`` (null unless the object parses and carries them)."""
-    is_object = F.json_object_keys(data).isNotNull()
+    """Decoded envelope: ``is_object`` (the text is one JSON object and nothing else), ``value``,
+    ``timestamp`` and ``id`` (null unless the object has them as strings)."""
+    # Spark's JSON functions ignore text after the first value; in brackets it is an error.
+    alone = F.json_array_length(F.concat(F.lit("["), data, F.lit("]"))) == 1
+    is_object = F.json_object_keys(data).isNotNull() & alone & F.rtrim(F.translate(data, "\r\n\t", "   ")).endswith("}")
+    parsed = F.try_parse_json(data)
     env = F.from_json(data, ENVELOPE_SCHEMA)
     return {
         "is_object": F.coalesce(is_object, F.lit(False)),
-        "value": F.when(is_object, env["value"]),
-        "timestamp": F.when(is_object, env["timestamp"]),
-        "id": F.when(is_object, env["id"]),
+        **{name: F.when(is_object & (F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")) == "STRING"), env[name])
+           for name in ("value", "timestamp", "id")},
     }
 
 

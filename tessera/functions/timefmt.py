@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 MICROS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits, nothing around it.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+DATETIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
-# Unix seconds beyond this are outside the timestamp range (year 9999).
-_MAX_UNIX_SECONDS = 253402300799
+# Timestamps count microseconds in 64 bits; seconds beyond this do not fit.
+_MAX_UNIX_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def utc_text(ts: Column, fmt: str = MICROS_FORMAT) -> Column:
@@ -31,7 +31,7 @@ def parse_utc_datetime(text: Column) -> Column:
 def parse_unix_seconds(text: Column) -> Column:
     """Optionally signed decimal Unix seconds; out-of-range or non-numeric text gives null."""
     secs = text.try_cast("bigint")
-    ok = text.rlike(r"^[+-]?[0-9]+$") & (F.abs(secs) <= F.lit(_MAX_UNIX_SECONDS))
+    ok = text.rlike(r"\A[+-]?[0-9]+\z") & secs.between(-_MAX_UNIX_SECONDS, _MAX_UNIX_SECONDS)
     return F.when(ok, F.timestamp_seconds(F.when(ok, secs)))
 
 

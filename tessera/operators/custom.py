@@ -18,9 +18,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.session import ship_package
 
@@ -75,40 +77,44 @@ def fold_by_key(df: DataFrame, key: str, value_col: str, zero: Callable[[], tupl
 
     Memory stays bounded: a task keeps at most ``max_keys`` partial accumulators and emits them
     early when it has more; after the shuffle the partials of each partition are sorted by key
-    (Spark's sort spills to disk) and merged one key at a time.
+    (Spark's sort spills to disk) and merged one key at a time.  Null is one key.
     """
     ship_package(df.sparkSession)
-    acc_fields = [f.name for f in T.DataType.fromDDL(acc_schema).fields]
-    key_type = df.schema[key].dataType.simpleString()
-    out_schema = f"{key} {key_type}, {acc_schema}"
-    columns = [key, *acc_fields]
+    acc_type = T.DataType.fromDDL(acc_schema)
+    out = T.StructType([df.schema[key], *acc_type.fields])
+    types = [(f.name, to_arrow_type(f.dataType)) for f in out.fields]
 
-    def partial(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+    def rows(found: Iterable[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, types)], [n for n, _ in types])
+
+    def partial(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         accs: dict = {}
-        for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[value_col].tolist()):
+        for batch in batches:
+            for k, v in zip(batch[0].to_pylist(), batch[1].to_pylist()):
                 accs[k] = step(accs[k] if k in accs else zero(), v)
             if len(accs) >= max_keys:
-                yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=columns)
+                yield rows((k, *a) for k, a in accs.items())
                 accs = {}
         if accs:
-            yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=columns)
+            yield rows((k, *a) for k, a in accs.items())
 
-    def final(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+    def final(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         # Rows arrive sorted by key, so one accumulator is open at a time.
         current_key, acc, done = None, None, []
-        for pdf in batches:
-            for k, *rest in pdf[columns].itertuples(index=False, name=None):
+        for batch in batches:
+            for k, *rest in zip(*(c.to_pylist() for c in batch.columns)):
                 if acc is not None and k != current_key:
                     done.append((current_key, *acc))
                     acc = None
                 current_key = k
                 acc = tuple(rest) if acc is None else merge(acc, tuple(rest))
             if done:
-                yield pd.DataFrame(done, columns=columns)
+                yield rows(done)
                 done = []
         if acc is not None:
-            yield pd.DataFrame([(current_key, *acc)], columns=columns)
+            yield rows([(current_key, *acc)])
 
-    partials = df.select(key, value_col).mapInPandas(partial, out_schema)
-    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, out_schema)
+    # Arrow keeps nulls and large integers as they are, where pandas would turn them into floats.
+    partials = df.select(F.col(key), F.col(value_col).alias("folded value")).mapInArrow(partial, out)
+    return partials.repartition(key).sortWithinPartitions(key).mapInArrow(final, out)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.records import parse_event_envelopes, parse_log_envelopes, parse_rating_lines
 from tessera.operators.relational import ordered_concat
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 
 def rating_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row with typed ``user_id``, ``movie_id``, ``rating``, the arrival stamp as
     text and ``is_valid``."""
-    return parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines"), "feed_offset"))
+    return parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
 
 
 def user_rating_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +32,12 @@ def user_rating_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-feed envelopes decoded into event time, event name and production time."""
-    env = spread(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "event-feed"),
-                 "shard_id", "seq_no")
-    return parse_event_envelopes(env)
+    return parse_event_envelopes(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "event-feed"))
 
 
 def envelope_logs_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-feed envelopes decoded and their access-log lines parsed."""
-    env = spread(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "log-feed"),
-                 "shard_id", "seq_no")
-    return parse_log_envelopes(env)
+    return parse_log_envelopes(read_table(spark, data_dir, "envelopes").where(F.col("stream") == "log-feed"))
 
 
 def envelope_redelivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ aggregated *before* they meet the catalog, so a join sees one row per movie, not
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tessera.functions.catalog import catalog_id, genre_list, rating_line, ratin
 from tessera.functions.records import parse_rating_lines
 from tessera.operators.ranking import top_k
 from tessera.operators.stats import approx_distinct_by, distinct_counts
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 CATALOG_VIEW = "movie_catalog"
 
@@ -39,7 +40,7 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows of the live rating feed, as ratings (user_id, movie_id, rating, rated_at)."""
-    lines = spread(read_table(spark, data_dir, "rating_lines"), "feed_offset")
+    lines = read_table(spark, data_dir, "rating_lines")
     parsed = parse_rating_lines(lines)
     return parsed.where("is_valid").select("feed_offset", "user_id", "movie_id", "rating", "rated_at")
 
@@ -140,18 +141,20 @@ class RatingStore:
     def __init__(self, base: DataFrame, path: str):
         self.base = base.select(*RATING_COLUMNS)
         self.path = path.rstrip("/")
-        self.appended = False
 
     def append(self, ratings: DataFrame, batch: str) -> None:
         (ratings.select(*RATING_COLUMNS).withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
-        self.appended = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not self.appended:
-            return self.base
-        return self.base.unionByName(spark.read.parquet(self.path).select(*RATING_COLUMNS))
+        try:
+            appended = spark.read.parquet(self.path)
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return self.base  # nothing appended yet
+            raise
+        return self.base.unionByName(appended.select(*RATING_COLUMNS))
 
 
 def ratings_append_feed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -23,37 +23,12 @@ def _watch_pattern(path: str) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None,
-                 spread_keys: tuple[str, ...] = ()) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded scan of a stored table: files already present form the backlog, files added
     later arrive as new micro-batches.  The schema is taken from the stored files (a metadata
-    read), since a streaming source needs it declared up front.
-
-    With ``spread_keys``, a table that starts with fewer than half as many files as there are
-    task slots is hash-spread over the slots before the per-row work that follows (each file
-    would otherwise be parsed by one task); tables with many files are left as the source
-    splits them, so no shuffle is added at scale."""
+    read), since a streaming source needs it declared up front."""
     path = table_path(data_dir, name)
-    stored = spark.read.parquet(path)
-    reader = spark.readStream.schema(stored.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(_watch_pattern(path))
-    slots = spark.sparkContext.defaultParallelism
-    if spread_keys and len(stored.inputFiles()) * 2 <= slots:
-        stream = stream.repartition(slots, *spread_keys)
-    return stream
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a batch input over all task slots before CPU-heavy row work (regex parsing,
-    tokenizing), but only when it arrives in fewer than half as many partitions as there are
-    slots -- a small table stored as one row group would otherwise be parsed by a single task.
-    Inputs the scan already splits widely are returned untouched, so no shuffle is added at
-    scale.  Hash partitioning on ``keys`` keeps the spread deterministic across task retries."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > slots:
-        return df
-    return df.repartition(slots, *keys) if keys else df.repartition(slots)
+    return reader.parquet(_watch_pattern(path))

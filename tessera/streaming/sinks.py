@@ -31,14 +31,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     ``every`` (e.g. ``"1 hour"``): start a live query that triggers once per interval and
     return it running.  Either way, restarting with the same checkpoint resumes after the
     last committed batch.  ``state_partitions`` sets the number of state (shuffle) partitions
-    the query is created with; it cannot change later for the same checkpoint."""
+    the query is created with, by default the session's shuffle partitions; it cannot change
+    later for the same checkpoint."""
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     spark = SparkSession.getActiveSession()
     previous = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, str(state_partitions or _default_state_partitions(spark)))
+    spark.conf.set(_PARTITIONS, str(state_partitions or previous))
     try:
         query = w.start()
     finally:
@@ -55,14 +56,6 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _default_state_partitions(spark: SparkSession) -> int:
-    """State partitions of a new streaming query: the session's shuffle partitions, but at most
-    twice the task slots -- every state partition costs a state-store commit per batch, so more
-    partitions than slots add overhead without parallelism."""
-    current = int(spark.conf.get(_PARTITIONS))
-    return max(1, min(current, 2 * spark.sparkContext.defaultParallelism))
-
-
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     # Partition values only: the listing is metadata, and the result is one integer per batch.
     try:

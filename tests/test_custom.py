@@ -79,3 +79,11 @@ def test_fold_with_early_flush_matches(spark):
                         "n long, total double, low double, high double", max_keys=5)
     ref = df.groupBy("k").agg(F.count("v").alias("n"), F.sum("v").alias("total"))
     assert small.select("k", "n", "total").exceptAll(ref).count() == 0 and small.count() == 37
+
+
+def test_fold_keeps_null_and_large_keys(spark):
+    large = 2**53
+    rows = [(None, 1), (None, 2), (None, large + 1), (large, 4), (large + 1, 5), (large + 1, None)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(3)
+    out = fold_by_key(df, "k", "v", lambda: (0,), lambda acc, v: (acc[0] + (v or 0),), lambda a, b: (a[0] + b[0],), "total long")
+    assert {(r.k, r.total) for r in out.collect()} == {(None, large + 4), (large, 4), (large + 1, 5)}

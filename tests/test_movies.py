@@ -143,3 +143,10 @@ def test_retried_append_adds_nothing_twice(spark, sf001, scratch):
     again = movies.ratings_append_feed(spark, sf001, store_dir=f"{scratch}/store").count()
     stored = spark.read.parquet(f"{sf001}/ratings.parquet").count()
     assert first == again == stored + movies.feed_ratings(spark, sf001).count()
+
+
+def test_a_reopened_rating_store_has_the_appended_rows(spark, scratch):
+    base = spark.createDataFrame([(1, 2, 3.0, "0")], "user_id int, movie_id int, rating float, rated_at string")
+    assert movies.RatingStore(base, f"{scratch}/store").read(spark).count() == 1
+    movies.RatingStore(base, f"{scratch}/store").append(base, "again")
+    assert movies.RatingStore(base, f"{scratch}/store").read(spark).count() == 2

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.records import (parse_access_logs, parse_event_envelopes, parse_event_lines,
+from tessera.functions.catalog import catalog_id, rating_time
+from tessera.functions.records import (envelope_fields, parse_access_logs, parse_event_envelopes, parse_event_lines,
                                        parse_log_envelopes, parse_rating_lines)
 from tessera.operators.relational import first_min_max, key_value, multiples_of, ordered_concat
 from tessera.plans import events, feeds, logs
@@ -124,17 +125,28 @@ def test_numbers_golden(spark):
         (3333, -4998, -4998, 4998)
 
 
-def test_key_value_joins_and_sets(spark):
-    d1 = spark.createDataFrame([("key1", 6), ("key2", 4), ("key7", 5), ("key10", 6), ("key10", 3)], "key string, value long")
-    d2 = spark.createDataFrame([("key1", 2), ("key3", 7), ("key8", 5), ("key10", 1), ("key10", 9)], "key string, value long")
-    counts = [d1.join(d2, "key", how).count() for how in ("inner", "left", "right", "full")]
-    assert counts == [5, 7, 7, 9]
-    s1 = spark.range(1, 7).toDF("v")
-    s2 = spark.createDataFrame([(2,), (4,), (6,), (8,), (10,)], "v long")
-    assert sorted(r.v for r in s1.intersect(s2).collect()) == [2, 4, 6]
-    assert s1.unionByName(s2).count() == 11
-    kv = key_value(d1, "key").first()
-    assert kv.key == "key1" and kv.value.value == 6
+def test_key_value_joins_with_null_and_repeated_keys(spark):
+    left = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3), ("y", 4), (None, 5)], "key string, value long")
+    right = spark.createDataFrame([("x", 10), ("x", 20), (None, 30), ("z", 40)], "key string, value long")
+    counts = [left.join(right, "key", how).count() for how in ("inner", "left", "right", "full")]
+    assert counts == [6, 8, 8, 10]  # null keys match nothing
+    kept = key_value(left.where("value = 4"), "key").first()
+    assert kept.key == "y" and kept.value.value == 4
+
+
+def test_envelopes_hold_one_object_with_text_fields(spark):
+    good = '{"value": "v", "timestamp": "t", "id": "7"}'
+    lines = [good, good + " more", good + good, "[1]", '{"value": "v", "timestamp": "t", "id": 7}', "{", "", None, good + "\n"]
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, data string")
+    rows = df.select("k", *[c.alias(n) for n, c in envelope_fields(F.col("data")).items()]).orderBy("k").collect()
+    assert [r.is_object for r in rows] == [True, False, False, False, True, False, False, False, True]
+    assert [r.id for r in rows] == ["7", None, None, None, None, None, None, None, "7"]
+
+
+def test_a_line_feed_makes_ids_and_times_invalid(spark):
+    df = spark.createDataFrame([("12\n",), ("-9223372036854775808",), ("2026-06-01 10:00:00.123456\n",), ("12",)], "t string")
+    rows = df.select(catalog_id(F.col("t")).alias("id"), rating_time(F.col("t")).isNotNull().alias("time")).collect()
+    assert [tuple(r) for r in rows] == [(None, False), (None, False), (None, False), (12, True)]
 
 
 def test_ordered_concat_spans_buckets(spark):
