@@ -79,7 +79,7 @@ class ChunkCache:
     chunks, which bounds a worker's memory.
     """
 
-    def __init__(self, special: tuple[str, ...] = (), limit: int = 500_000) -> None:
+    def __init__(self, special: tuple[str, ...] = (), limit: int = 400_000) -> None:
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.limit = limit
         self.clear()
@@ -124,6 +124,19 @@ class ChunkCache:
         return np.concatenate(found), np.array(counts, np.int64)
 
 
+_LATEST: dict[tuple, ChunkCache] = {}
+
+
+def worker_cache(make: Callable[..., ChunkCache], *arguments) -> ChunkCache:
+    """The cache that ``make(*arguments)`` gives, kept between the tasks of a Python worker.  Only
+    the latest is kept, so that those of operators that follow each other do not add up."""
+    key = (make, *arguments)
+    if key not in _LATEST:
+        _LATEST.clear()
+        _LATEST[key] = make(*arguments)
+    return _LATEST[key]
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start .. start + length - 1`` of all spans, one after another."""
     before = np.cumsum(lengths) - lengths

@@ -10,7 +10,6 @@ labelled part by part.  A text's own language is the one with most of its words.
 
 from __future__ import annotations
 
-import functools
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ChunkCache, arrow_column, slices, spans, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, slices, spans, sums, worker_cache
 from tessera.session import ship_package
 
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -136,6 +135,12 @@ class LanguageModel:
             self._learn(*self._chains(windows, labels), steps, rate)
         self.weights = self.weights.astype(np.float32)
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, LanguageModel) and other.key == self.key
+
+    def __hash__(self) -> int:
+        return hash(self.key)
+
     def _chains(self, windows: list[list[str]], labels: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Words, labels and lengths of chains; each has thirds of three windows."""
         draw = np.random.default_rng(0)
@@ -214,7 +219,7 @@ class ScoreCache(ChunkCache):
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
-        super().__init__(limit=500_000)
+        super().__init__()
 
     def clear(self) -> None:
         super().clear()
@@ -238,12 +243,6 @@ class ScoreCache(ChunkCache):
         return words, total / np.maximum(words, 1)[:, None]
 
 
-@functools.lru_cache(1)
-def _kept(key: str) -> dict[str, ScoreCache]:
-    """A worker's cache for the latest model, kept between its tasks."""
-    return {}
-
-
 def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key: str | Column = "doc_id",
                  rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from labelled texts: about ``rows_per_language`` rows of each language, drawn by a
@@ -278,7 +277,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", to:
 
     @arrow_column("lang string, score double, shares array<double>")
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = _kept(model.key).setdefault("scores", ScoreCache(model))
+        cache = worker_cache(ScoreCache, model)
         for batch in batches:
             out = []
             for part in slices(batch):

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ChunkCache, arrow_column, binary_array, slices, spans, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, binary_array, slices, spans, sums, worker_cache
 from tessera.session import ship_package
 
 # How byte-level vocabularies cut a text into words.
@@ -162,7 +162,6 @@ def _table(path: str) -> MergeTable:
     return MergeTable(path)
 
 
-@functools.cache
 def _cache(path: str) -> TokenCache:
     return TokenCache(_table(path))
 
@@ -194,7 +193,7 @@ def encode(docs: DataFrame, path: str, text: str | Column = "text", to: str = "t
 
     @arrow_column("ids binary, text string")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = _cache(path)
+        cache = worker_cache(_cache, path)
         for batch in batches:
             out = [pa.array([], kind)]
             for part in slices(batch):

@@ -8,7 +8,6 @@ equal length share a bucket; training batches are drawn from one bucket at a tim
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Iterator
 
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.chunks import arrow_column, binary_array, slices
+from tessera.llm.chunks import arrow_column, binary_array, slices, worker_cache
 from tessera.llm.merge_rounds import MergeTable, TokenCache
 from tessera.session import ship_package
 
@@ -42,15 +41,10 @@ class NormalisedTokenCache(TokenCache):
         return self.words.findall(self.normalize(chunk))
 
 
-@functools.cache
-def _cache(path: str) -> NormalisedTokenCache:
-    return NormalisedTokenCache(path)
-
-
 def _token_ids(path: str, end_id: int):
     @arrow_column("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = _cache(path)
+        cache = worker_cache(NormalisedTokenCache, path)
         for batch in batches:
             out = [pa.array([], pa.binary())]
             for part in slices(batch):

@@ -8,7 +8,6 @@ labelled rows that neither has seen, and their scores are combined for every doc
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ChunkCache, arrow_column, slices, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, slices, sums, worker_cache
 from tessera.session import ship_package
 
 SAMPLE_ROWS = 4000
@@ -34,9 +33,6 @@ _WORD = regex.compile(r"\p{L}+")
 class WordCache(ChunkCache):
     """For every chunk seen so far the number of its first word and the shape of its characters."""
 
-    def __init__(self) -> None:
-        super().__init__(limit=500_000)
-
     def clear(self) -> None:
         super().clear()
         self.words, self.shapes = np.empty(0, np.int64), np.empty((0, 4))
@@ -68,11 +64,6 @@ class WordCache(ChunkCache):
                                    np.minimum(sizes / np.sqrt(total) / 10, 2), (letters == 0).astype(float)], axis=1)
 
 
-@functools.cache
-def _words() -> WordCache:
-    return WordCache()
-
-
 class Logistic:
     """Logistic regression on rows of feature numbers, with further real-valued columns."""
 
@@ -178,7 +169,7 @@ def _features():
         for batch in batches:
             out = []
             for part in slices(batch):
-                words, shape = _words().features(part.to_pylist())
+                words, shape = worker_cache(WordCache).features(part.to_pylist())
                 out += [{"words": w.astype(np.int32), "shape": s} for w, s in zip(words, shape)]
             yield pa.array(out, kind)
 
@@ -227,7 +218,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
             for part in slices(texts):
                 own = metadata.slice(at, len(part))
                 at += len(part)
-                out.append(model.scores(*_words().features(part.to_pylist()), [x.values.to_numpy() for x in own]))
+                out.append(model.scores(*worker_cache(WordCache).features(part.to_pylist()), [x.values.to_numpy() for x in own]))
             columns = np.concatenate(out).T
             yield pa.StructArray.from_arrays([pa.array(c) for c in columns], ["text_score", "metadata_score", "score"])
 

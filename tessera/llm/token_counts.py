@@ -7,7 +7,6 @@ symbols, less the merges made, so no token ids are kept or returned.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -16,7 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 
-from tessera.llm.chunks import ChunkCache, arrow_column, slices, sums
+from tessera.llm.chunks import ChunkCache, arrow_column, slices, sums, worker_cache
 from tessera.llm.merge_rounds import BYTE_LEVEL_WORDS, MergeTable
 from tessera.session import ship_package
 
@@ -87,11 +86,6 @@ class CountCache(ChunkCache):
         self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
 
 
-@functools.cache
-def _cache(path: str) -> CountCache:
-    return CountCache(path)
-
-
 def count_tokens(docs: DataFrame, path: str, text: str | Column = "text", to: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of a text column, as the tokenizer file at ``path`` cuts it.
 
@@ -102,7 +96,7 @@ def count_tokens(docs: DataFrame, path: str, text: str | Column = "text", to: st
 
     @arrow_column("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = _cache(path)
+        cache = worker_cache(CountCache, path)
         for batch in batches:
             out = [pa.array([], pa.int64())]
             for part in slices(batch):
