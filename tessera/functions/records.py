@@ -61,11 +61,14 @@ LOG_FIELDS = ("ip", "date", "path", "status", "bytes_sent", "agent")
 
 
 def access_log_fields(line: Column, allow_root_path: bool = True) -> dict[str, Column]:
-    pattern = access_log_pattern(allow_root_path)
-    valid = F.coalesce(line.rlike(pattern), F.lit(False))
+    # One match a line: the whole line is replaced by the groups, one on each row, as no group can
+    # hold a line feed.  A line that does not match leaves all groups empty.
+    whole = r"\A(?:(?s:.*?)" + access_log_pattern(allow_root_path) + r"(?s:.*)|(?s:.*))\z"
+    groups = F.split(F.regexp_replace(line, whole, "$1\n$2\n$3\n$4\n$5\n$6"), "\n", -1)
+    valid = F.coalesce(F.get(groups, 0) != "", F.lit(False))
 
     def group(i: int) -> Column:
-        return F.when(valid, F.regexp_extract(line, pattern, i))
+        return F.when(valid, F.get(groups, i - 1))
 
     return {
         "ip": group(1),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import regression
+from tessera.operators.relational import multiples_of
 from tessera.operators.stats import numeric_columns, profile, target_correlation
 from tessera.sources.tables import read_table
 
@@ -36,6 +37,34 @@ def housing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(load_housing(spark, data_dir))
 
 
+def integer_figures(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
+    """Count, first value by ``order``, minimum, maximum and sum of squares of each column's
+    values: all, those of 0 or more, the multiples of 3, and those over 20.
+
+    One aggregation over the table; a subset without values has count 0 and otherwise nulls."""
+    figures = []
+    for name in columns:
+        value = F.col(name)
+        subsets = {"all": value.isNotNull(), "non_negative": value >= 0, "multiple_of_3": multiples_of(value, 3),
+                   "over_20": value > 20}
+        for subset, inside in subsets.items():
+            chosen = F.when(inside, value)
+            first = F.min(F.when(inside, F.struct(F.col(order).isNull(), F.col(order), value.alias("value"))))
+            figures.append(F.struct(
+                F.lit(name).alias("column"), F.lit(subset).alias("subset"), F.count(chosen).alias("count"),
+                first["value"].cast("int").alias("first"), F.min(chosen).cast("int").alias("min"),
+                F.max(chosen).cast("int").alias("max"),
+                F.sum(chosen.cast("double") * chosen.cast("double")).alias("sum_squares")))
+    return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
+def housing_integer_figures(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Figures of the integer columns ``chas``, ``rad`` and ``tax``, from the stored table or from
+    CSV files with a header."""
+    housing = housing_from_csv(spark, csv_path) if csv_path else load_housing(spark, data_dir)
+    return integer_figures(housing, ("chas", "rad", "tax"), "tract_id")
+
+
 def housing_target_correlation(spark: SparkSession, data_dir: str, target: str = LABEL) -> DataFrame:
     """Pearson correlation of every non-text column with the target, null when undefined."""
     return target_correlation(load_housing(spark, data_dir), target)
@@ -126,3 +155,13 @@ FROM housing
 WHERE medv IS NOT NULL AND nox IS NOT NULL AND rm IS NOT NULL AND dis IS NOT NULL AND rad IS NOT NULL
   AND tax IS NOT NULL AND ptratio IS NOT NULL AND b IS NOT NULL
 """
+
+HOUSING_INTEGER_FIGURES_SQL = """
+WITH v AS (SELECT tract_id, unnest(['chas', 'rad', 'tax']) AS "column", CAST(unnest([chas, rad, tax]) AS INTEGER) AS v FROM housing),
+s AS (SELECT *, unnest(['all', 'non_negative', 'multiple_of_3', 'over_20']) AS subset,
+             unnest([true, v >= 0, v % 3 = 0, v > 20]) AS inside FROM v)
+SELECT "column", subset, count(v) FILTER (WHERE inside) AS count, arg_min(v, tract_id) FILTER (WHERE inside) AS first,
+       min(v) FILTER (WHERE inside) AS min, max(v) FILTER (WHERE inside) AS max,
+       sum(CAST(v AS DOUBLE) * v) FILTER (WHERE inside) AS sum_squares
+FROM s GROUP BY "column", subset
+"""

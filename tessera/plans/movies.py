@@ -17,6 +17,7 @@ from tessera.functions.catalog import catalog_id, genre_list, rating_line, ratin
 from tessera.functions.records import parse_rating_lines
 from tessera.operators.ranking import top_k
 from tessera.operators.stats import approx_distinct_by, distinct_counts
+from tessera.plans.feeds import RATING_LINES_PARSE_SQL
 from tessera.sources.tables import read_table
 
 CATALOG_VIEW = "movie_catalog"
@@ -168,6 +169,31 @@ def ratings_append_feed(spark: SparkSession, data_dir: str, store_dir: str | Non
     return store.read(spark)
 
 
+def ratings_current_merge(spark: SparkSession, data_dir: str, csv_path: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Each user's current rating of each movie from the stored ratings (or CSV files with a
+    header) and the live feed, and how many ratings the pair has; written and read back.
+
+    The latest rating wins; one without a time is older than all others.  At equal times the feed
+    beats the store, then the later feed row or the larger stored rating wins.  The table is made
+    from whole inputs, so merging the same feed again changes nothing."""
+    from tessera.session import new_work_dir
+
+    stored = (typed_ratings_from_csv(spark, csv_path) if csv_path else
+              load_ratings(spark, data_dir).withColumn("rated_ts", rating_time(F.col("rated_at"))))
+    live = parse_rating_lines(read_table(spark, data_dir, "rating_lines")).where("is_valid")
+    pair = [F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id")]
+    rating = F.col("rating").cast("float").alias("rating")
+    both = stored.select(*pair, rating, "rated_ts", F.lit(-1).cast("long").alias("feed_offset"), F.lit(0).alias("live")).unionByName(
+        live.select(*pair, rating, F.col("arrived_at").alias("rated_ts"), "feed_offset", F.lit(1).alias("live")))
+    latest = F.max(F.struct("rated_ts", "live", "feed_offset", "rating"))
+    merged = both.dropna(subset=["user_id", "movie_id"]).where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
+        latest.alias("latest"), F.count(F.lit(1)).alias("n_rows"))
+    path = out_dir or f"{new_work_dir(spark, 'current-ratings')}/ratings"
+    merged.select("user_id", "movie_id", "latest.rating", "latest.rated_ts", "n_rows").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def raters_in_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users present in the stored ratings and among valid live-feed ratings.
 
@@ -450,3 +476,14 @@ SELECT concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(CAST(movi
                  coalesce(rated_at, '')) AS line
 FROM ratings
 """
+
+RATINGS_CURRENT_MERGE_SQL = f"""
+WITH b AS (SELECT user_id, movie_id, rating, rated_ts, 0 AS live, -1 AS feed_offset FROM ({RATINGS_TYPED_LOAD_SQL})
+           UNION ALL
+           SELECT user_id, movie_id, rating, arrived_at, 1, feed_offset FROM ({RATING_LINES_PARSE_SQL}) WHERE is_valid)
+SELECT user_id, movie_id, rating, rated_ts, n_rows FROM (
+  SELECT *, count(*) OVER (PARTITION BY user_id, movie_id) AS n_rows,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY rated_ts DESC NULLS LAST, live DESC, feed_offset DESC, rating DESC) AS k
+  FROM b WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL) WHERE k = 1
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.records import (parse_access_logs, parse_event_envelopes, parse_event_lines,
                                        parse_log_envelopes, parse_rating_lines)
 from tessera.plans.events import pair_total, running_totals, valid_events
-from tessera.plans.logs import JOIN_COLUMNS, request_counts, three_feed_join
+from tessera.plans.logs import JOIN_COLUMNS, per_interval_feed_counts, request_counts, three_feed_join
 from tessera.session import new_work_dir
 from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
@@ -37,6 +37,58 @@ def _events(spark: SparkSession, data_dir: str, sources: Sequence[int] | None =
     return valid_events(_parse_events(spark, data_dir), sources)
 
 
+# ---------------------------------------------------------------------------------------------
+# Parsed feeds: every row of a feed, its bad lines also kept whole in a reject table
+
+
+def _parsed_rows(parsed: DataFrame, raw: str, store_dir: str) -> DataFrame:
+    """Store the valid rows of a parsed stream and, with their ``raw`` text, the others; return
+    both.  Running again with the same folder adds only what is new."""
+    spark, columns = parsed.sparkSession, [c for c in parsed.columns if c != raw]
+    stored = jobs.parse_with_rejects(parsed, f"{store_dir}/valid", f"{store_dir}/rejects", f"{store_dir}/checkpoint",
+                                     valid_cols=columns)
+    valid, rejects = (s.read(spark, parsed.schema).select(*columns) for s in stored)
+    return valid.unionByName(rejects)
+
+
+def event_feed_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every line of the event feeds with ``dt``, ``event`` and ``is_valid``."""
+    lines = stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH)
+    return _parsed_rows(parse_event_lines(lines, keep=("feed_offset", "source", "arrived_at", "line")), "line",
+                        store_dir or new_work_dir(spark, "event-rows"))
+
+
+def log_feed_rows(spark: SparkSession, data_dir: str, allow_root_path: bool = True,
+                  store_dir: str | None = None) -> DataFrame:
+    """Every line of the access-log feeds with its parsed fields and ``is_valid``."""
+    lines = stream_table(spark, data_dir, "log_lines", FILES_PER_BATCH)
+    parsed = parse_access_logs(lines, allow_root_path=allow_root_path, keep=("feed_offset", "source", "arrived_at", "line"))
+    return _parsed_rows(parsed, "line", store_dir or new_work_dir(spark, "log-rows"))
+
+
+def rating_feed_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every line of the rating feed with its typed rating, arrival stamp and ``is_valid``."""
+    return _parsed_rows(_ratings_feed(spark, data_dir), "line", store_dir or new_work_dir(spark, "rating-rows"))
+
+
+def event_message_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every event-feed record of the message stream, from the oldest on, decoded."""
+    parsed = parse_event_envelopes(_envelopes(spark, data_dir, "event-feed"),
+                                   keep=("shard_id", "seq_no", "arrived_at", "data"))
+    return _parsed_rows(parsed, "data", store_dir or new_work_dir(spark, "event-messages"))
+
+
+def log_message_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every log-feed record of the message stream, from the oldest on, decoded and parsed."""
+    parsed = parse_log_envelopes(_envelopes(spark, data_dir, "log-feed"),
+                                 keep=("shard_id", "seq_no", "arrived_at", "partition_key", "data"))
+    return _parsed_rows(parsed, "data", store_dir or new_work_dir(spark, "log-messages"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Event feeds
+
+
 def event_running_counts(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
     """All-time count per event type, kept as running state and re-emitted in full each batch."""
     d = new_work_dir(spark, "event-running-counts")
@@ -57,7 +109,7 @@ def event_counts_restart(spark: SparkSession, data_dir: str, runs: int = 3,
 
 def event_interval_counts(spark: SparkSession, data_dir: str, interval: str = "1 hour",
                           sources: Sequence[int] | None = None) -> DataFrame:
-    """Valid events per type in every arrival interval, kept by a streaming aggregation."""
+    """Valid events per type in every arrival interval, counted batch by batch and added up."""
     d = new_work_dir(spark, "event-interval-counts")
     sink = jobs.interval_counts(_events(spark, data_dir, sources), ["event"], interval,
                                 f"{d}/changes", f"{d}/checkpoint")
@@ -108,6 +160,37 @@ def event_counts_with_lookup(spark: SparkSession, data_dir: str, lookup: DataFra
     return spark.read.schema("feed_offset bigint, event string, weight bigint").parquet(path)
 
 
+def event_history(events: DataFrame, messages: DataFrame, store_dir: str) -> DataFrame:
+    """Events by the hour in which they happened, from two streams of parsed rows: those of the
+    feeds (with ``source``) and those of the message stream.
+
+    Each batch stores its distinct events and their first arrival; reading adds the batches up.
+    So a late event corrects its hour, and one that is sent or read again counts once.  An event
+    counts for each route it came by; ``n_late`` are those that arrived after their hour."""
+    spark, event = events.sparkSession, ["route", "dt", "event"]
+
+    def distinct(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*event).agg(F.min("arrived_at").alias("arrived_at"))
+
+    routes = [("feeds", events.withColumn("route", F.col("source").cast("string"))),
+              ("messages", messages.withColumn("route", F.lit("messages")))]
+    stored = []
+    for name, rows in routes:
+        sink = jobs.stage_batches(rows.where("is_valid"), distinct, f"{store_dir}/{name}", f"{store_dir}/{name}-checkpoint")
+        stored.append(sink.read(spark, "route string, dt timestamp, event string, arrived_at timestamp")
+                      .select(*event, "arrived_at"))
+    hour = F.date_trunc("hour", "dt")
+    return distinct(stored[0].unionByName(stored[1])).groupBy(hour.alias("event_hour"), "event").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("arrived_at") >= hour + F.expr("INTERVAL 1 HOUR")).alias("n_late"))
+
+
+def event_history_hourly(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Hourly event counts by event time over all feeds and the message stream."""
+    return event_history(_parse_events(spark, data_dir), parse_event_envelopes(_envelopes(spark, data_dir, "event-feed")),
+                         store_dir or new_work_dir(spark, "event-history"))
+
+
 def event_custom_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caller-defined running state per event type: here the number of valid lines and the
     latest event time seen, folded batch by batch with a plain Python function."""
@@ -194,19 +277,17 @@ def log_three_stream_join(spark: SparkSession, data_dir: str, column: str = "pat
 
 def log_path_request_counts(spark: SparkSession, data_dir: str, column: str = "path",
                             interval: str = "1 hour") -> DataFrame:
-    """Running per-key counts over the three-feed join: the stream keeps (a, b, c) per arrival
-    interval and key in its state and writes the changed ones after each batch; the counts
-    follow from them without building the join."""
+    """Running per-key counts over the three-feed join: each batch stores what it adds to the
+    counts (a, b, c) of an arrival interval and key; the result follows from their sums without
+    building the join."""
     if column not in JOIN_COLUMNS:
         raise ValueError(f"column must be one of {JOIN_COLUMNS}")
     d = new_work_dir(spark, "log-request-counts")
-    keyed = _logs(spark, data_dir).withColumn("key", F.col(column).cast("string"))
-    sink = jobs.tagged_counts(keyed, ["key"], "source", [1, 2, 3], f"{d}/changes", f"{d}/checkpoint",
-                              interval=interval, mode="update")
-    current = sink.current(spark, ["window_start", "key"],
-                           "window_start timestamp, key string, n_1 bigint, n_2 bigint, n_3 bigint")
-    return request_counts(current.select("window_start", "key", F.col("n_1").alias("a"),
-                                         F.col("n_2").alias("b"), F.col("n_3").alias("c")))
+    sink = jobs.partial_counts(_logs(spark, data_dir),
+                               lambda batch: per_interval_feed_counts(batch, column, interval),
+                               f"{d}/counts", f"{d}/checkpoint")
+    return request_counts(sink.current(spark, ["window_start", "key"],
+                                       "window_start timestamp, key string, a bigint, b bigint, c bigint"))
 
 
 # ---------------------------------------------------------------------------------------------

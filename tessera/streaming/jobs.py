@@ -11,7 +11,7 @@ Every job takes ``every``: left out, it processes what is available and stops (r
 scheduled catch-up runs); given (``"1 hour"``), it starts a live query with one trigger per
 interval and returns while it runs (the returned sink's ``query`` stops it).  Stateful jobs
 take ``state_partitions``, fixed at the first start; by default the session's shuffle
-partitions, capped at twice the task slots.
+partitions.
 
 Running state lives in the state store behind the checkpoint (RocksDB when the session is built
 with :func:`tessera.session.get_session`), so it is kept for any number of keys and survives a
@@ -25,8 +25,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.streaming.sinks import (BatchTableSink, ChangeLogSink, SnapshotSink, fan_out, preview,
-                                     run_available)
+from tessera.streaming.sinks import (BatchTableSink, ChangeLogSink, PartialCountSink, SnapshotSink, fan_out,
+                                     preview, run_available)
 
 
 def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | None,
@@ -40,10 +40,11 @@ def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | N
 
 
 def parse_with_rejects(parsed: DataFrame, valid_path: str, reject_path: str, checkpoint: str,
-                       reject_cols: Sequence[str] | None = None,
+                       reject_cols: Sequence[str] | None = None, valid_cols: Sequence[str] | None = None,
                        every: str | None = None) -> tuple[BatchTableSink, BatchTableSink]:
     """Store valid rows and reject rows of a parsed stream in two tables, each batch once."""
-    valid = BatchTableSink(valid_path, prepare=lambda b: b.where("is_valid"))
+    valid = BatchTableSink(
+        valid_path, prepare=lambda b: b.where("is_valid").select(*(valid_cols or b.columns)))
     rejects = BatchTableSink(
         reject_path,
         prepare=lambda b: b.where(~F.col("is_valid")).select(*(reject_cols or b.columns)))
@@ -66,37 +67,43 @@ def running_counts(keyed: DataFrame, keys: Sequence[str], snapshot_path: str, ch
     return sink
 
 
-def interval_counts(keyed: DataFrame, keys: Sequence[str], interval: str, log_path: str,
+def partial_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                   every: str | None = None, show_rows: int = 0) -> PartialCountSink:
+    """Counts that add up over batches: ``count`` turns one micro-batch into its counts, which
+    are stored under the batch id and summed by the reader.  The stream keeps no state, however
+    many intervals and keys pass by.  With ``show_rows`` each batch's counts are also printed
+    (at most that many rows) for monitoring."""
+    sink = PartialCountSink(path, count)
+    show = preview("interval counts", show_rows)
+    handler = fan_out(sink, lambda batch, batch_id: show(count(batch), batch_id)) if show_rows else sink
+    sink.query = _start(stream, "append", handler, checkpoint, None, every)
+    return sink
+
+
+def interval_counts(keyed: DataFrame, keys: Sequence[str], interval: str, path: str,
                     checkpoint: str, slide: str | None = None, every: str | None = None,
-                    state_partitions: int | None = None, show_rows: int = 0) -> ChangeLogSink:
-    """Row count per arrival window and key, in update mode: each batch writes only the windows
-    it changed.  ``slide`` makes the windows overlap.  With ``show_rows`` each batch's changed
-    counts are also printed (at most that many rows) for monitoring."""
+                    show_rows: int = 0) -> PartialCountSink:
+    """Row count per arrival window and key.  ``slide`` makes the windows overlap."""
     w = F.window("arrived_at", interval, slide) if slide else F.window("arrived_at", interval)
-    counts = (keyed.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *keys, "n"))
-    sink = ChangeLogSink(log_path)
-    handler = fan_out(sink, preview("interval counts", show_rows)) if show_rows else sink
-    sink.query = _start(counts, "update", handler, checkpoint, None, every, state_partitions)
-    return sink
+
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("n"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "n"))
+
+    return partial_counts(keyed, count, path, checkpoint, every, show_rows)
 
 
 def tagged_counts(tagged: DataFrame, keys: Sequence[str], tag: str, tags: Sequence,
-                  snapshot_path: str, checkpoint: str, interval: str | None = None,
-                  mode: str = "complete", every: str | None = None,
-                  state_partitions: int | None = None) -> SnapshotSink | ChangeLogSink:
+                  snapshot_path: str, checkpoint: str, every: str | None = None,
+                  state_partitions: int | None = None) -> SnapshotSink:
     """One aggregation over a union of several streams, each row tagged with its stream:
-    ``n_<i>`` counts the rows of the i-th tag per key (and per arrival interval when given).
+    ``n_<i>`` counts the rows of the i-th tag per key.
     This is how running counts of several streams are joined: Structured Streaming cannot
     join two aggregations, but one aggregation of the tagged union yields the same table."""
-    group = list(keys)
-    if interval:
-        group = [F.window("arrived_at", interval)["start"].alias("window_start"), *keys]
-    counts = tagged.groupBy(*group).agg(
+    counts = tagged.groupBy(*keys).agg(
         *[F.count_if(F.col(tag) == t).alias(f"n_{i + 1}") for i, t in enumerate(tags)])
-    sink = SnapshotSink(snapshot_path) if mode == "complete" else ChangeLogSink(snapshot_path)
-    sink.query = _start(counts, mode, sink, checkpoint, None, every, state_partitions)
+    sink = SnapshotSink(snapshot_path)
+    sink.query = _start(counts, "complete", sink, checkpoint, None, every, state_partitions)
     return sink
 
 
@@ -121,13 +128,19 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
     return path
 
 
+def stage_batches(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                  every: str | None = None) -> BatchTableSink:
+    """Store what ``prepare`` makes of each micro-batch, once, under the batch id."""
+    sink = BatchTableSink(path, prepare=prepare)
+    sink.query = _start(stream, "append", sink, checkpoint, None, every)
+    return sink
+
+
 def stage_rows(stream: DataFrame, path: str, checkpoint: str, columns: Sequence[str],
                every: str | None = None) -> BatchTableSink:
     """Store the given columns of each micro-batch once, as Parquet under the batch id (a
     retried batch replaces its own folder), for batch work that needs whole intervals."""
-    sink = BatchTableSink(path, prepare=lambda batch: batch.select(*columns))
-    sink.query = _start(stream, "append", sink, checkpoint, None, every)
-    return sink
+    return stage_batches(stream, lambda batch: batch.select(*columns), path, checkpoint, every)
 
 
 def archive_batches(valid: DataFrame, path: str, checkpoint: str, interval: str = "1 hour",

@@ -9,6 +9,8 @@ last one.
   running counts, under ``batch_id=N``; :meth:`SnapshotSink.latest` reads the newest one.
 * :class:`ChangeLogSink` -- the rows a batch changed (update mode) under ``batch_id=N``;
   :meth:`ChangeLogSink.current` keeps the newest version of every key.
+* :class:`PartialCountSink` -- what each batch adds to counts under ``batch_id=N``;
+  :meth:`PartialCountSink.current` adds the batches up, so the stream itself keeps no state.
 * :class:`BatchTableSink` -- append-style tables (stored ratings, archives, rejects), each
   batch in its own partition folder.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -56,15 +59,14 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    # Partition values only: the listing is metadata, and the result is one integer per batch.
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all batches below ``path``, or None when no batch is written yet."""
     try:
-        listed = spark.read.parquet(path).select("batch_id").distinct().collect()
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
         raise
-    return sorted(r.batch_id for r in listed)
 
 
 class SnapshotSink:
@@ -89,12 +91,13 @@ class SnapshotSink:
         """The newest snapshot: the one this process wrote last, else found by listing."""
         if self.last_written is not None:
             return spark.read.parquet(f"{self.path}/batch_id={self.last_written}")
-        ids = _batch_ids(spark, self.path)
-        if not ids:
+        log = _stored(spark, self.path)
+        if log is None:
             if schema is None:
                 raise ValueError("no snapshot written yet")
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(f"{self.path}/batch_id={ids[-1]}")
+        newest = log.agg(F.max("batch_id")).first()[0]
+        return spark.read.parquet(f"{self.path}/batch_id={newest}")
 
 
 class ChangeLogSink:
@@ -108,15 +111,37 @@ class ChangeLogSink:
 
     def current(self, spark: SparkSession, keys: Sequence[str], schema: str) -> DataFrame:
         """The newest version of every key (one shuffle on the key)."""
-        if not _batch_ids(spark, self.path):
+        log = _stored(spark, self.path)
+        if log is None:
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
         values = [c for c in log.columns if c not in keys and c != "batch_id"]
         newest = log.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+class PartialCountSink:
+    """Counts each batch by itself and writes the counts to ``{path}/batch_id={id}``.
+
+    A retried batch replaces its own counts.  Rows that arrive late for an old interval are
+    simply counted by the batch that brings them."""
+
+    def __init__(self, path: str, count: Callable[[DataFrame], DataFrame]):
+        self.path = path.rstrip("/")
+        self.count = count
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.count(batch).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def current(self, spark: SparkSession, keys: Sequence[str], schema: str) -> DataFrame:
+        """The counts of all batches added up per key."""
+        parts = _stored(spark, self.path)
+        if parts is None:
+            return spark.createDataFrame([], schema)
+        counts = [c for c in parts.columns if c not in keys and c != "batch_id"]
+        return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
+
 class BatchTableSink:
     """Appends each batch to a table partitioned by batch; a retried batch replaces only its
     own partition (dynamic partition overwrite).  ``prepare`` turns the micro-batch into the

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.records import parse_event_lines
-from tessera.plans import events, logs, streams
+from tessera.plans import events, feeds, logs, streams
 from tessera.plans.events import valid_events
 from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
@@ -277,3 +277,29 @@ def test_interval_counts_can_show_each_batch(spark, sf001, scratch, capsys):
     jobs.interval_counts(valid, ["event"], "1 hour", f"{scratch}/c", f"{scratch}/ck", show_rows=3)
     shown = capsys.readouterr().out.splitlines()
     assert shown[0] == "--- interval counts (batch 0) ---" and len(shown) == 4
+
+
+@pytest.mark.parametrize("stream,batch,raw", [
+    (streams.event_feed_rows, events.event_lines_parse, "line"),
+    (streams.log_feed_rows, logs.access_log_parse, "line"),
+    (streams.rating_feed_rows, feeds.rating_lines_parse, "line"),
+    (streams.event_message_rows, feeds.envelope_events_parse, "data"),
+    (streams.log_message_rows, feeds.envelope_logs_parse, "data"),
+], ids=lambda f: getattr(f, "__name__", None))
+def test_parsed_feeds_keep_every_row_and_the_text_of_rejects(spark, sf001, scratch, stream, batch, raw):
+    expected = batch(spark, sf001)
+    got = stream(spark, sf001, store_dir=scratch)
+    assert got.dtypes == expected.dtypes
+    assert normalize(got.collect()) == normalize(expected.collect())
+    assert stream(spark, sf001, store_dir=scratch).count() == expected.count()  # a restart adds nothing
+    rejects = BatchTableSink(f"{scratch}/rejects").read(spark, f"{raw} string")
+    assert raw in rejects.columns and rejects.count() == expected.where("NOT is_valid").count()
+
+
+def test_three_feed_join_spreads_a_busy_key(spark):
+    t = dt.datetime(2026, 6, 1, 10, 0, 0)
+    rows = [(100 * source + i, source, t, "/busy") for source, n in ((1, 60), (2, 20), (3, 3)) for i in range(n)]
+    joined = logs.three_feed_join(spark.createDataFrame(rows, "feed_offset long, source int, arrived_at timestamp, path string"))
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 60 * 20 * 3
+    assert len(per_task) > 2 and joined.distinct().count() == 60 * 20
