@@ -18,15 +18,16 @@ from tessera.functions.records import parse_rating_lines
 from tessera.operators.ranking import top_k
 from tessera.operators.stats import approx_distinct_by, distinct_counts
 from tessera.plans.feeds import RATING_LINES_PARSE_SQL
+from tessera.sources.files import read_catalog_csv, read_ratings_csv
 from tessera.sources.tables import read_table
 
 CATALOG_VIEW = "movie_catalog"
 
 
-def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with its integer ``catalog_id``; columns as stored otherwise."""
-    movies = read_table(spark, data_dir, "movies")
-    return prepare_catalog(movies)
+def load_catalog(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The catalog, from the stored table or from CSV files with a header, with its integer
+    ``catalog_id``; columns as stored otherwise."""
+    return prepare_catalog(read_catalog_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "movies"))
 
 
 def prepare_catalog(movies: DataFrame) -> DataFrame:
@@ -50,9 +51,11 @@ def feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Catalog
 
 
-def movie_catalog_load(spark: SparkSession, data_dir: str, view: str = CATALOG_VIEW) -> DataFrame:
-    """The catalog, every column text plus ``catalog_id``, registered as a SQL view."""
-    catalog = load_catalog(spark, data_dir)
+def movie_catalog_load(spark: SparkSession, data_dir: str, view: str = CATALOG_VIEW,
+                       csv_path: str | None = None) -> DataFrame:
+    """The catalog, from the stored table or from CSV files with a header, every column text plus
+    ``catalog_id``, registered as a SQL view."""
+    catalog = load_catalog(spark, data_dir, csv_path)
     catalog.createOrReplaceTempView(view)
     return catalog
 
@@ -89,13 +92,15 @@ def title_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ratings loading and simple derived tables
 
 
-def ratings_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ratings as stored plus ``rated_ts``, the rating time read from Unix seconds or datetime
+def ratings_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       csv_path: str | None = None) -> DataFrame:
+    """Ratings as stored, or read from CSV files with a header, plus ``rated_ts``, the rating time read from Unix seconds or datetime
     text (null when it is neither), written as the typed ratings table (to ``out_dir`` or a
     fresh work folder) and read back."""
     from tessera.session import new_work_dir
 
-    typed = load_ratings(spark, data_dir).withColumn("rated_ts", rating_time(F.col("rated_at")))
+    typed = (typed_ratings_from_csv(spark, csv_path) if csv_path else
+             load_ratings(spark, data_dir).withColumn("rated_ts", rating_time(F.col("rated_at"))))
     path = out_dir or f"{new_work_dir(spark, 'typed-ratings')}/ratings"
     save_typed_ratings(typed, path)
     return spark.read.parquet(path)
@@ -103,13 +108,11 @@ def ratings_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def typed_ratings_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """The ratings CSV (header, declared schema, malformed rows dropped) with ``rated_ts``."""
-    from tessera.sources.files import read_ratings_csv
-
     return read_ratings_csv(spark, path).withColumn("rated_ts", rating_time(F.col("rated_at")))
 
 
 def save_typed_ratings(ratings: DataFrame, path: str) -> None:
-    ratings.write.mode("overwrite").parquet(path)
+    ratings.write.parquet(path)
 
 
 def rating_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +193,7 @@ def ratings_current_merge(spark: SparkSession, data_dir: str, csv_path: str | No
     merged = both.dropna(subset=["user_id", "movie_id"]).where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
         latest.alias("latest"), F.count(F.lit(1)).alias("n_rows"))
     path = out_dir or f"{new_work_dir(spark, 'current-ratings')}/ratings"
-    merged.select("user_id", "movie_id", "latest.rating", "latest.rated_ts", "n_rows").write.mode("overwrite").parquet(path)
+    merged.select("user_id", "movie_id", "latest.rating", "latest.rated_ts", "n_rows").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -304,10 +307,13 @@ def _per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(rated, F.col("user_id"))).alias("n_users"))
 
 
-def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_titles(catalog: DataFrame) -> DataFrame:
     """One title per catalog id: the smallest in code-point order."""
-    return (_catalog_side(spark, data_dir).groupBy("catalog_id")
-            .agg(F.min("title").alias("title")))
+    return catalog.where(F.col("catalog_id").isNotNull()).groupBy("catalog_id").agg(F.min("title").alias("title"))
+
+
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_titles(load_catalog(spark, data_dir))
 
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ shared work folder, and returns the job's result read back from its sink.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.records import (parse_access_logs, parse_event_envelopes, parse_event_lines,
                                        parse_log_envelopes, parse_rating_lines)
+from tessera.functions.timefmt import parse_utc_datetime, utc_day
 from tessera.plans.events import pair_total, running_totals, valid_events
 from tessera.plans.logs import JOIN_COLUMNS, per_interval_feed_counts, request_counts, three_feed_join
 from tessera.session import new_work_dir
@@ -249,6 +251,42 @@ def _logs(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_B
     return parse_access_logs(stream_table(spark, data_dir, "log_lines", files_per_batch)).where("is_valid")
 
 
+REQUEST = ("ip", "requested_at", "path", "status", "bytes_sent", "agent")
+
+
+def request_history(streams: dict[str, DataFrame], store_dir: str) -> DataFrame:
+    """Every request once, from named streams of parsed access logs that have their original text
+    in ``raw``: how many rows carried it and when the first one arrived.
+
+    Each batch stores its distinct requests by UTC day, and its rejects (lines that do not parse
+    or have no proper date) with their text.  Reading adds the batches up, so late and repeated
+    requests count like any other, and running again with the same folder adds only what is new."""
+    def distinct(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(*REQUEST).agg(F.count(F.lit(1)).alias("copies"), F.min("arrived_at").alias("first_arrived_at"))
+                .withColumn("day", utc_day(F.col("requested_at"))))
+
+    schema = ("ip string, requested_at timestamp, path string, status int, bytes_sent bigint, agent string, "
+              "copies bigint, first_arrived_at timestamp")
+    stored = []
+    for name, rows in streams.items():
+        dated = rows.withColumn("requested_at", parse_utc_datetime(F.col("date")))
+        checked = dated.withColumn("is_valid", F.col("is_valid") & F.col("requested_at").isNotNull())
+        valid, _ = jobs.parse_with_rejects(
+            checked, f"{store_dir}/{name}/requests", f"{store_dir}/{name}/rejects", f"{store_dir}/{name}/checkpoint",
+            reject_cols=["arrived_at", "raw"], prepare=distinct, partition_by=["day"])
+        stored.append(valid.read(rows.sparkSession, schema).select(*REQUEST, "copies", "first_arrived_at"))
+    return reduce(DataFrame.unionByName, stored).groupBy(*REQUEST).agg(
+        F.sum("copies").alias("copies"), F.min("first_arrived_at").alias("first_arrived_at"))
+
+
+def request_history_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The typed request history of the access-log feeds and the message stream."""
+    lines = parse_access_logs(stream_table(spark, data_dir, "log_lines", FILES_PER_BATCH), keep=("arrived_at", "line"))
+    messages = parse_log_envelopes(_envelopes(spark, data_dir, "log-feed"), keep=("arrived_at", "data"))
+    return request_history({"feeds": lines.withColumnRenamed("line", "raw"), "messages": messages.withColumnRenamed("data", "raw")},
+                           store_dir or new_work_dir(spark, "request-history"))
+
+
 def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
     """Valid log rows archived as JSON lines, one folder per arrival interval, read back."""
     d = new_work_dir(spark, "log-batch-archive")
@@ -336,7 +374,7 @@ def fixed_start(spark: SparkSession, folder: str, start=None):
         return row.start
     first = spark.createDataFrame([(start,)], "start timestamp") if start is not None else \
         spark.range(1).select(F.current_timestamp().alias("start"))
-    first.coalesce(1).write.mode("overwrite").json(marker)
+    first.coalesce(1).write.mode("append").json(marker)
     return spark.read.schema("start timestamp").json(marker).first().start
 
 

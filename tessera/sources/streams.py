@@ -7,7 +7,7 @@ downstream parser and counter is unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,26 @@ def message_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> Da
     return df
 
 
+# What the records of a message stream call the columns of an envelope.
+RECORD_COLUMNS = {
+    "shard_id": ("shardId", "partition"),
+    "seq_no": ("sequenceNumber", "offset"),
+    "partition_key": ("partitionKey", "key"),
+    "data": ("data", "value"),
+}
+ARRIVAL_COLUMNS = ("approximateArrivalTimestamp", "timestamp")
+
+
+def as_envelopes(records: DataFrame) -> DataFrame:
+    """A message stream's own records with the columns that the envelope parsers read.  What a
+    connector does not provide is null, or for ``arrived_at`` the time of reading."""
+    def first(names: tuple[str, ...], kind: str) -> Column:
+        return F.coalesce(F.lit(None), *(F.col(n) for n in names if n in records.columns)).cast(kind)
+
+    return records.select(*(first(names, "string").alias(to) for to, names in RECORD_COLUMNS.items()),
+                          F.coalesce(first(ARRIVAL_COLUMNS, "timestamp"), F.current_timestamp()).alias("arrived_at"))
+
+
 def watch_json_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """The file form of a message stream: JSON-lines files of raw records, one envelope text per
     line, in column ``data``."""

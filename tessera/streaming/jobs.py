@@ -41,10 +41,12 @@ def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | N
 
 def parse_with_rejects(parsed: DataFrame, valid_path: str, reject_path: str, checkpoint: str,
                        reject_cols: Sequence[str] | None = None, valid_cols: Sequence[str] | None = None,
-                       every: str | None = None) -> tuple[BatchTableSink, BatchTableSink]:
-    """Store valid rows and reject rows of a parsed stream in two tables, each batch once."""
+                       every: str | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                      partition_by: Sequence[str] = ()) -> tuple[BatchTableSink, BatchTableSink]:
+    """Store valid rows and reject rows of a parsed stream in two tables, each batch once.
+    ``prepare`` turns a batch's valid rows into those to store."""
     valid = BatchTableSink(
-        valid_path, prepare=lambda b: b.where("is_valid").select(*(valid_cols or b.columns)))
+        valid_path, prepare=lambda b: prepare(b.where("is_valid").select(*(valid_cols or b.columns))), partition_by=partition_by)
     rejects = BatchTableSink(
         reject_path,
         prepare=lambda b: b.where(~F.col("is_valid")).select(*(reject_cols or b.columns)))
