@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ChunkCache, arrow_column, slices, sums, worker_cache
+from tessera.llm.chunks import ChunkCache, arrow_column, slices, spans, sums, worker_cache
 from tessera.session import ship_package
 
 SAMPLE_ROWS = 4000
@@ -27,40 +27,57 @@ ADDED_ROWS = 200
 WORDS = 1 << 16
 SHAPES = 6
 METADATA = 1 << 12
-_WORD = regex.compile(r"\p{L}+")
+# Scripts written without spaces between words; each of their letters counts as a word.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_WORD = regex.compile(rf"(?:(?![{_UNSPACED}])\p{{L}})+|\p{{L}}")
 
 
 class WordCache(ChunkCache):
-    """For every chunk seen so far the number of its first word and the shape of its characters."""
+    """For every chunk seen so far the numbers of its words and the shape of its characters.
+
+    Figures are taken from runs without white space, which no cut into chunks divides, so they do
+    not depend on where a text is cut.  A run without letters counts as one empty word.
+    """
 
     def clear(self) -> None:
         super().clear()
-        self.words, self.shapes = np.empty(0, np.int64), np.empty((0, 4))
+        self.words, self.shapes = np.empty(0, np.int64), np.empty((0, 5))
+        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def learn(self, chunks: list[str], special: list[bool]) -> None:
-        words, shapes = [], []
+        words, lengths, shapes = [], [], []
         for chunk in chunks:
-            found = _WORD.search(chunk)
-            letters = sum(map(len, _WORD.findall(chunk)))
-            bare = len(chunk) - chunk.count(" ") - chunk.count("\n")
-            words.append(found[0].lower() if found else "")
-            shapes.append((bare, letters, letters > 1 and chunk.isupper(), bare - letters > 1))
+            before, shape = len(words), [0, 0, 0, 0, 0]
+            for run in chunk.split():
+                found = _WORD.findall(run)
+                letters = sum(map(len, found))
+                words += [x.lower() for x in found] or [""]
+                own = (len(run), letters, letters > 1 and run.isupper(), len(run) - letters > 1, 1)
+                shape = [a + b for a, b in zip(shape, own)]
+            lengths.append(len(words) - before)
+            shapes.append(shape)
         hashed = pd.util.hash_array(np.array(words, object), categorize=False) % np.uint64(WORDS)
+        added = np.array(lengths, np.int64)
+        self.starts = np.concatenate([self.starts, len(self.words) + np.cumsum(added) - added])
+        self.lengths = np.concatenate([self.lengths, added])
         self.words = np.concatenate([self.words, hashed.astype(np.int64)])
-        self.shapes = np.concatenate([self.shapes, np.array(shapes, float).reshape(-1, 4)])
+        self.shapes = np.concatenate([self.shapes, np.array(shapes, float).reshape(-1, 5)])
 
     def features(self, texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
         """For each text the numbers of its distinct words, and figures on its shape: the share
-        of letters, of upper-case and of symbol-laden words, of words like the one before, and of
+        of letters, of upper-case and of symbol-laden runs, of words like the one before, and of
         distinct words by the square root of all, and 1 for a text without words."""
         chunks, counts = self.batch(texts)
-        words, total = self.words[chunks], np.maximum(counts, 1)
-        bare, letters, upper, symbols = (sums(self.shapes[chunks, k], counts) for k in range(4))
-        again = np.concatenate([[False], words[1:] == words[:-1]])
+        bare, letters, upper, symbols, runs = (sums(self.shapes[chunks, k], counts) for k in range(5))
+        lengths = self.lengths[chunks]
+        words, counts = self.words[spans(self.starts[chunks], lengths)], sums(lengths, counts)
+        total, runs = np.maximum(counts, 1), np.maximum(runs, 1)
         ends = np.cumsum(counts)
+        again = np.concatenate([[False], words[1:] == words[:-1]])[:len(words)]
+        again[(ends - counts)[counts > 0]] = False  # the word before is another text's
         distinct = [np.unique(words[a:b]) for a, b in zip(ends - counts, ends)]
         sizes = np.fromiter(map(len, distinct), float, len(distinct))
-        return distinct, np.stack([letters / np.maximum(bare, 1), upper / total, symbols / total, sums(again.astype(float), counts) / total,
+        return distinct, np.stack([letters / np.maximum(bare, 1), upper / runs, symbols / runs, sums(again.astype(float), counts) / total,
                                    np.minimum(sizes / np.sqrt(total) / 10, 2), (letters == 0).astype(float)], axis=1)
 
 
