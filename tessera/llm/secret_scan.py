@@ -3,8 +3,9 @@
 Known forms are assignments to names such as ``token``, access keys and long hexadecimal
 strings.  Beside them, every long run of a character class is a candidate.  A window slides
 over it while counts of its characters are kept up to date: each step adds one character,
-removes one and changes the entropy's sum by their two terms.  Candidates on the allow list
-(identifiers, plain numbers, placeholders) are left out.
+removes one and changes the entropy's sum by their two terms.  Known forms and what is on the
+allow list (identifiers, checksums, placeholders) are blanked out first, so that what a
+separator joins to them is still looked at.
 
 Everything is a column expression, so the scan stays inside the JVM and needs no shuffle.
 """
@@ -12,6 +13,7 @@ Everything is a column expression, so the scan stays inside the JVM and needs no
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,13 @@ CLASSES = {
     "entropy_base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
                        "(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", 3.7),
 }
-ALLOWED = ("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-           "(?i:example|sample|placeholder|changeme|dummy)", "^sha(256|384|512)-")
+# Stretches that are no secrets: UUIDs, integrity checksums, the secret key that AWS documents as
+# an example, and words that hold a placeholder.
+ALLOWED = "|".join((
+    "(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
+    "(?<![0-9A-Za-z])sha(?:256-[A-Za-z0-9+/_-]{43}|384-[A-Za-z0-9+/_-]{64}|512-[A-Za-z0-9+/_-]{86})(?![A-Za-z0-9+])=*",
+    "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    "(?<![A-Za-z0-9+])[A-Za-z0-9+]*?(?i:example|sample|placeholder|changeme|dummy)[A-Za-z0-9+]*+"))
 KINDS = (*BASE_KINDS, *CLASSES)
 
 _FOUND = "array<struct<start:int,end:int,value:string>>"
@@ -95,8 +102,7 @@ def random_part(value: Column, alphabet: str, least: float, window: int = WINDOW
 
 def _random_spans(text: Column, kind: str) -> Column:
     alphabet, needed, least = CLASSES[kind]
-    found = F.filter(_matches(text, f"[{alphabet}]{{{WINDOW},}}"),
-                     lambda m: m["value"].rlike(needed) & ~m["value"].rlike("|".join(ALLOWED)))
+    found = F.filter(_matches(text, f"[{alphabet}]{{{WINDOW},}}"), lambda m: m["value"].rlike(needed))
     parts = F.transform(found, lambda m: F.struct(m["start"].alias("start"), random_part(m["value"], alphabet, least).alias("part")))
     return _spans(F.transform(F.filter(parts, lambda p: p["part"]["last"] > 0), lambda p: F.struct(
         (p["start"] + p["part"]["first"]).alias("start"), (p["start"] + p["part"]["last"]).alias("end"))), kind)
@@ -106,16 +112,19 @@ def find_secrets(docs: DataFrame, text_col: str = "text", to: str = "secrets") -
     """Add all secrets of a text: an array of ``(start, rank, end, kind)``, by start and kind.
 
     Positions count code points from 0; ``end`` is exclusive.  Matches of one kind do not
-    overlap.  Random-looking strings are only added where no other kind has found something.
+    overlap.  Random-looking strings are looked for in what the other kinds leave of a text.
     Null and empty texts have an empty array.  A column already called ``to`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     assigned = F.filter(_matches(text, ASSIGNMENT, ASSIGNED), lambda m: F.length(F.regexp_extract(m["value"], ASSIGNMENT, 2)) >= ASSIGNED_CHARS)
     base = F.concat(_spans(assigned, "assign"), _spans(_matches(text, ACCESS_KEY), "access"), _spans(_matches(text, HEX), "hex"))
-    found = docs.withColumn(to, base)
+    found, rest = docs.withColumn(to, base), "\0rest"
+    allowed = _spans(_matches(text, ALLOWED), BASE_KINDS[0])
+    found = found.withColumn(rest, F.when(text.rlike(LONG_RUN), blank(text, F.array_sort(F.concat(to, allowed)))))
     for kind in CLASSES:
-        new = F.filter(_random_spans(text, kind), lambda s: ~F.exists(F.col(to), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        found = found.withColumn(to, F.concat(to, new))
+        found = found.withColumn(kind_col := f"\0{kind}", _random_spans(F.coalesce(rest, F.lit("")), kind))
+        found = found.withColumn(rest, blank(F.col(rest), F.col(kind_col))).withColumn(to, F.concat(to, kind_col)).drop(kind_col)
+    found = found.drop(rest)
     return found.withColumn(to, F.array_sort(to))
 
 
@@ -124,14 +133,22 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every stretch covered by spans replaced by ``mark``; null stays null."""
+def _replaced(text: Column, spans: Column, put: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``put(at, span)`` in place of each span, where ``at`` is the end of those before."""
     def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], kept, F.lit(mark))).otherwise(state["out"]).alias("out"))
+        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, put(state["at"], span)).alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     cut = F.aggregate(spans, begin, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, cut).otherwise(text)
+
+
+def blank(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of all characters covered by spans."""
+    return _replaced(text, spans, lambda at, span: F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(at, span["start"]), F.lit(0))))
+
+
+def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
+    """The text with every stretch covered by spans replaced by ``mark``; null stays null."""
+    return _replaced(text, spans, lambda at, span: F.when(span["start"] >= at, F.lit(mark)).otherwise(F.lit("")))
