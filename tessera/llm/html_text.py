@@ -5,14 +5,17 @@ and the mean punctuation of its pieces are taken, smoothed over neighbouring pie
 multiplied.  Pieces whose value reaches the standard deviation are content; the element that
 holds most of that content is the article.  All of its text is returned, short blocks too, with
 the page's main heading where that stands before it.  Elements that are never content, such as
-menus, forms and reader comments, are left out.
+menus and scripts, are left out.  So are those whose tag or name speaks against them, such as
+forms, sidebars and reader comments, unless they hold most of the page by the same ratios: then
+the name only says what else is in them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,13 +30,17 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "d
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td"}
 HEADINGS = {"h1", "h2"}
-# Elements that are never content, by tag and by the words of their class, id or role.
-SKIPPED_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select",
-                "style", "svg", "template", "textarea", "title"}
+# Elements that are never content.
+SKIPPED_TAGS = {"button", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select", "style", "svg", "template",
+                "textarea", "title"}
+# Elements that are content only if they hold most of it, by tag and by the words of their class, id or role.
+DOUBTFUL_TAGS = {"aside", "dialog", "footer", "form"}
 SKIPPED_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                  "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav",
                  "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing",
                  "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# What these name may be longer than the article that it stands beside.
+LONG_WORDS = {"aside", "comment", "comments", "consent", "cookie", "cookies", "dialog", "disqus", "footer", "notice", "related", "replies"}
 # Page headers; in an article a header holds its title.
 HEADER_WORDS = {"header", "masthead"}
 # A start tag of the key ends open elements of its values.
@@ -45,17 +52,23 @@ MOST = 0.8
 
 
 class Element:
-    """An open element: its place in the tree and whether its text can be content."""
+    """An open element: its place in the tree and whether its text can be content.
 
-    __slots__ = ("tag", "parent", "path", "skipped")
+    ``marks`` are the words that speak against it, and ``doubtful`` is the nearest element with
+    marks, itself or around it.
+    """
+
+    __slots__ = ("tag", "parent", "path", "skipped", "marks", "doubtful")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]], parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.path = f"{parent.path}/{tag}" if parent else tag
         words = {w for name, value in attributes if name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
         header = (tag == "header" or words & HEADER_WORDS) and not (parent and parent.within("article"))
-        self.skipped = bool(parent and parent.skipped or tag in SKIPPED_TAGS or header
-                            or words & SKIPPED_WORDS and tag not in ("html", "body", "main"))
+        self.skipped = bool(parent and parent.skipped or tag in SKIPPED_TAGS)
+        self.marks = frozenset({tag} & DOUBTFUL_TAGS | ({"header"} if header else set())
+                               | (words & SKIPPED_WORDS if tag not in ("html", "body", "main") else set()))
+        self.doubtful: Element | None = self if self.marks else parent.doubtful if parent else None
 
     def within(self, tag: str) -> Element | None:
         """This element or the nearest around it with that tag."""
@@ -72,21 +85,21 @@ class Element:
 
 
 class Page(HTMLParser):
-    """The blocks of a page that may be content, each with the element that it stands in."""
+    """The blocks of a page that may be content, each as pieces of text with their elements."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.at, self.text = Element("", [], None), []
-        self.blocks: list[tuple[Element, str]] = []
-        self.block = self.at
+        self.at = Element("", [], None)
+        self.text: list[tuple[Element, str]] = []
+        self.blocks: list[list[tuple[Element, str]]] = []
         self.feed(html)
         self.close()
         self.end_block()
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            self.blocks.append((self.block, text))
-        self.text = []
+        if self.text:
+            self.blocks.append(self.text)
+            self.text = []
 
     def leave(self, tags: set[str], inside: set[str]) -> None:
         """Close the nearest open element with one of the tags, unless one of ``inside`` is nearer."""
@@ -104,7 +117,7 @@ class Page(HTMLParser):
             if tag in ENDS:
                 self.leave(ENDS[tag], {"ul", "ol", "dl", "table", "select"})
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((self.at, " "))
         if tag not in VOID:
             self.at = Element(tag, attributes, self.at)
 
@@ -120,9 +133,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.at.skipped:
-            if not self.text:
-                self.block = self.at
-            self.text.append(data)
+            self.text.append((self.at, data))
 
 
 def path_values(blocks: list[tuple[Element, str]]) -> np.ndarray:
@@ -137,6 +148,60 @@ def path_values(blocks: list[tuple[Element, str]]) -> np.ndarray:
     return smooth[:, 0] * smooth[:, 1]
 
 
+def joined(blocks: list[list[tuple[Element, str]]], left_out: set[Element]) -> list[tuple[Element, str]]:
+    """The text of each block without what stands in elements of ``left_out``, and its element."""
+    found = []
+    for pieces in blocks:
+        if left_out:
+            pieces = [(e, text) for e, text in pieces if left_out.isdisjoint(doubts(e))]
+        if text := " ".join("".join([text for _, text in pieces]).split()):
+            found.append((pieces[0][0], text))
+    return found
+
+
+def doubts(element: Element) -> Iterator[Element]:
+    """The elements with marks that an element stands in, from the inside out."""
+    at = element.doubtful
+    while at:
+        yield at
+        at = at.parent.doubtful if at.parent else None
+
+
+def minor(blocks: list[tuple[Element, str]], marked: set[Element]) -> set[Element]:
+    """The elements of ``marked`` that do not hold most of the page; none if no text stands elsewhere.
+
+    Elements with the same marks beside each other count as one.  The largest come first; each
+    is compared with the text that is known to stay.
+    """
+    if not blocks:
+        return marked
+    values = path_values(blocks).tolist()
+    ordered, inside = sorted(values), defaultdict(list)
+    for k, (element, _) in enumerate(blocks):
+        for key in {(x.parent, x.marks) for x in doubts(element)}:
+            inside[key].append(k)
+    stay: set[tuple] = set()
+
+    def kept(rows: Iterable[int]) -> float:
+        return sum(values[k] for k in rows if all((x.parent, x.marks) in stay for x in doubts(blocks[k][0])))
+
+    held = {key: sum(values[k] for k in rows) for key, rows in inside.items()}
+    known = kept(range(len(blocks)))
+    for key in sorted(inside, key=lambda x: (-held[x], x[0].path.count("/"))):
+        if held[key] < MOST * (held[key] + known):
+            break
+        outer = key[0].doubtful
+        if outer and (outer.parent, outer.marks) not in stay:
+            continue
+        if key[1] & LONG_WORDS:  # text half as rich beside it is the article
+            rich = max(values[k] for k in inside[key]) / 2
+            if len(values) - bisect_left(ordered, rich) > sum(values[k] >= rich for k in inside[key]):
+                continue
+        stay.add(key)
+        known += kept(inside[key])
+    return {x for x in marked if (x.parent, x.marks) not in stay} if known else set()
+
+
 def article(blocks: list[tuple[Element, str]]) -> Element:
     """The element that holds the content."""
     values = path_values(blocks)
@@ -159,7 +224,9 @@ def article(blocks: list[tuple[Element, str]]) -> Element:
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty if the page has no text."""
-    blocks = Page(html or "").blocks
+    pieces = Page(html or "").blocks
+    marked = {x for block in pieces for element, _ in block for x in doubts(element)}
+    blocks = joined(pieces, minor(joined(pieces, set()), marked) if marked else marked)
     if not blocks:
         return ""
     root = article(blocks)
