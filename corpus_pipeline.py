@@ -1,12 +1,14 @@
 """Prepares the documents table as training data: languages, duplicates, secrets, packing.
 
 Each stage takes the session, the documents kept so far and the data folder.  All but the last
-return the columns of the documents.  Documents need an id; those without one are dropped by the
-first stage that removes duplicates.  Rows that repeat an id stay or go together.
+return the columns of the documents.  Every row counts as a document of its own, also if it has
+no id or repeats one: of rows with equal or similar texts, exactly one stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +28,31 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.where(kept).select(*docs.columns)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep one row of each group: that with the smallest id, or any if none has an id.
+
+    ``group`` takes the documents with a ``row_key`` and returns ``row_key`` and ``first_key``, the
+    smallest key of the row's group.  Keys are stored with the rows, as they differ between reads.
+    """
+    path = new_work_dir(spark, "keyed-rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = (group(rows).join(rows.select("row_key", "doc_id"), "row_key")
+            .groupBy("first_key").agg(F.min(order).alias("least")).select("least.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+
+
 def one_of_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of documents with the same text."""
-    kept = exact_index.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return one_of_each(spark, docs, lambda rows: exact_index.exact_duplicates(rows, "row_key").select(
+        "row_key", F.col("keep_id").alias("first_key")))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return one_of_each(spark, docs, lambda rows: simhash.near_duplicates(rows, "row_key").select(
+        "row_key", F.col("component_id").alias("first_key")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
