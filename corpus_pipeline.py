@@ -22,8 +22,12 @@ LEAST_SHARE = 0.35
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a word and those that are in no language in particular."""
-    found = language.identify(docs, language.fit_language(docs), to="found_language")
+    """Drop documents without a word and those that are in no language in particular.  If no
+    document says its language, there is none to learn, and all that have a letter stay."""
+    model = language.fit_language(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model, to="found_language")
     kept = (F.col("found_language.lang") != language.UNDETERMINED) & (F.col("found_language.score") >= LEAST_SHARE)
     return found.where(kept).select(*docs.columns)
 

@@ -13,3 +13,9 @@ def test_one_row_of_each_text_stays(spark):
     for stage in (corpus_pipeline.one_of_equal, corpus_pipeline.one_of_similar):
         kept = [tuple(r) for r in stage(spark, docs, "").collect()]
         assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "some words", None), (2, "一些", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
