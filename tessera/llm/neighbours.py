@@ -5,7 +5,7 @@ between them.  A small neural network learns to tell the part from the vector.
 vector under its most probable part, and sends a query to the most probable ones, where
 distances are computed exactly.  A query gets as many parts as the wanted recall takes, measured
 on sample rows that the network has not seen: a few where vectors form groups, most of them
-where they are spread evenly.
+where they are spread evenly.  If those hold too few vectors, the next most probable are added.
 
 A part's vectors, and the queries sent to it, are dealt out in blocks of bounded size, so no
 task holds a whole part, whatever its share of the data.
@@ -129,10 +129,10 @@ class Router:
         reached = [(found * (before < c)).sum() / max(len(x), 1) for c in covers]
         self.cover = float(next((c for c, r in zip(covers, reached) if r >= recall), 1.0))
 
-    def route(self, x: np.ndarray) -> list[np.ndarray]:
-        """The parts to search for each row, most probable first."""
+    def route(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All parts for each row, most probable first, and how many of them to search."""
         order, before = self._ranked(x)
-        return [row[:n] for row, n in zip(order.astype(np.int32), (before < self.cover).sum(axis=1))]
+        return order.astype(np.int32), (before < self.cover).sum(axis=1).astype(np.int32)
 
 
 def fit_router(x: np.ndarray, parts: int = PARTS, recall: float = RECALL) -> Router:
@@ -155,14 +155,27 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _routed(router: Router):
-    @arrow_column(ArrayType(IntegerType()))
+    @arrow_column("parts array<int>, covered int")
     def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(router.route(_matrix(batch)) if len(batch) else [], pa.list_(pa.int32()))
+            order, covered = router.route(_matrix(batch)) if len(batch) else ([], [])
+            yield pa.StructArray.from_arrays([pa.array([*order], pa.list_(pa.int32())), pa.array(covered, pa.int32())], ["parts", "covered"])
 
     return parts
 
 
+def _enough(parts: Column, covered: Column, sizes: dict[int, int], least: int) -> Column:
+    """The first ``covered`` parts, and as many more as it takes to hold ``least`` vectors."""
+    held = F.array(*(F.lit(sizes.get(k, 0)).cast("long") for k in range(max(sizes, default=0) + 1)))
+
+    def add(state: Column, part: Column) -> Column:
+        more = (state["held"] < least).cast("int")
+        return F.struct((state["n"] + more).alias("n"), (state["held"] + more * F.coalesce(F.get(held, part), F.lit(0))).alias("held"))
+
+    needed = F.aggregate(parts, F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("held")), add, lambda s: s["n"])
+    return F.slice(parts, F.lit(1), F.greatest(covered, needed))
+
+
 def _search(k: int):
     """The nearest ``k`` vectors of one block for each query of one block."""
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -213,10 +226,13 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     router = fit_router(_matrix(sample["vector"].combine_chunks()), parts, recall)
 
     path = new_work_dir(spark, "vector-parts")
-    rows.withColumn("parts", _routed(router)("vector")).write.parquet(path)
+    (rows.withColumn("route", _routed(router)("vector"))
+     .select("id", "vector", "is_query", "route.covered", F.when(F.col("is_query"), F.col("route.parts")).otherwise(F.slice("route.parts", 1, 1)).alias("parts"))
+     .write.parquet(path))
     filed = spark.read.parquet(path)
+    sizes = {r["part"]: r["count"] for r in filed.groupBy(F.col("parts")[0].alias("part")).count().collect()}  # one row for each part
     held = filed.groupBy(F.col("parts")[0].alias("part")).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    sent = filed.where("is_query").select("id", "vector", F.explode("parts").alias("part"))
+    sent = filed.where("is_query").select("id", "vector", F.explode(_enough(F.col("parts"), F.col("covered"), sizes, k + 1)).alias("part"))
     asked = sent.groupBy("part").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("query_blocks"))
     blocks = F.broadcast(held.join(asked, "part"))  # one row for each part
 
