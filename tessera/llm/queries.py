@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (exact_index, html_text, language, merge_rounds, neighbours, packing, quality, secret_scan, simhash,
-                         token_counts)
+from tessera.llm import (centroids, collocations, exact_index, html_text, language, merge_rounds, neighbours, packing, quality,
+                         secret_scan, simhash, token_counts)
 from tessera.llm.merge_rounds import tokenizer_path
+from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -87,3 +90,21 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the copy to keep and the number of copies."""
     return exact_index.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector, with its squared distance, and the sums of these distances."""
+    found = centroids.cluster(read_table(spark, data_dir, "embeddings"))
+    path = new_work_dir(spark, "clusters")
+    found.members.write.parquet(path)
+    members = spark.read.parquet(path)
+    sums = dict(map(tuple, members.groupBy("cluster").agg(F.sum("distance")).collect()))  # one row for each cluster
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    rows = [(k, sums[k], sum(sums.values()), digests[k]) for k in sums]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
