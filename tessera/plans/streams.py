@@ -22,6 +22,7 @@ from tessera.plans.logs import JOIN_COLUMNS, per_interval_feed_counts, request_c
 from tessera.session import new_work_dir
 from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
+from tessera.streaming.alerts import bursts
 
 DEFAULT_LOOKUP = [("event1", 3), ("event2", 7)]
 
@@ -251,6 +252,18 @@ def _logs(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_B
     return parse_access_logs(stream_table(spark, data_dir, "log_lines", files_per_batch)).where("is_valid")
 
 
+def client_error_alerts(spark: SparkSession, data_dir: str, min_errors: int = 3, span: str = "1 hour", store_dir: str | None = None,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """An alert whenever a client address got ``min_errors`` error responses within ``span``; no error
+    counts twice.  Running again with the same folder goes on where the last run stopped."""
+    d = store_dir or new_work_dir(spark, "error-alerts")
+    errors = _logs(spark, data_dir, files_per_batch).where("status >= 400")
+    path = jobs.append_to_table(bursts(errors, "ip", "arrived_at", "feed_offset", "path", min_errors, span), f"{d}/alerts", f"{d}/checkpoint",
+                                state_store=jobs.ROCKSDB)
+    stored = spark.read.schema("key string, position long, at timestamp, first_at timestamp, labels long").parquet(path)
+    return stored.toDF("ip", "feed_offset", "alerted_at", "first_error_at", "paths")
+
+
 REQUEST = ("ip", "requested_at", "path", "status", "bytes_sent", "agent")
 
 

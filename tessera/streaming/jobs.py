@@ -121,12 +121,14 @@ def union_tagged(streams: Sequence[DataFrame], tag: str = "side") -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Stream-static join and append-only outputs
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                    every: str | None = None) -> str:
+                    every: str | None = None, state_store: str | None = None) -> str:
     """Append-mode file sink: exactly-once through the sink's own commit log."""
     run_available(stream.writeStream.outputMode("append").format(fmt).option("path", path), checkpoint,
-                  every=every)
+                  every=every, state_store=state_store)
     return path
 
 

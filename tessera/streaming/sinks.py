@@ -26,7 +26,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-                  every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                  every: str | None = None, state_partitions: int | None = None,
+                  state_store: str | None = None) -> StreamingQuery:
     """Run a streaming query with a durable checkpoint.
 
     Without ``every``: process everything available now, in as many micro-batches as the
@@ -35,19 +36,23 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     return it running.  Either way, restarting with the same checkpoint resumes after the
     last committed batch.  ``state_partitions`` sets the number of state (shuffle) partitions
     the query is created with, by default the session's shuffle partitions; it cannot change
-    later for the same checkpoint."""
+    later for the same checkpoint.  ``state_store`` names the state store that the query needs, by
+    default the session's."""
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     spark = SparkSession.getActiveSession()
-    previous = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, str(state_partitions or previous))
+    wanted = {_PARTITIONS: state_partitions, _STATE_STORE: state_store}
+    previous = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, str(value or previous[name]))
     try:
         query = w.start()
     finally:
-        # The query keeps the value it started with (and its checkpoint fixes it for restarts).
-        spark.conf.set(_PARTITIONS, previous)
+        # The query keeps the values it started with (and its checkpoint fixes them for restarts).
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     if every:
         return query
     query.awaitTermination()
@@ -57,6 +62,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
 
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
