@@ -8,35 +8,38 @@ separates the reject rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.timefmt import parse_utc_datetime, utc_text
 
+
+def _once(value: Column, fields: Callable[[Column], dict[str, Column]]) -> Column:
+    """The columns that ``fields`` makes of a value.  However often they refer to it, Spark works it
+    out once a row: as an element of an array, it cannot be copied into each of them."""
+    return F.inline(F.transform(F.array(value), lambda v: F.struct(*[c.alias(name) for name, c in fields(v).items()])))
+
+
 # ---------------------------------------------------------------------------------------------
 # Event lines: "yyyy-MM-dd HH:mm:ss[.ffffff];eventN"
 
 
-def event_fields(line: Column) -> tuple[Column, Column, Column]:
-    """(dt, event, is_valid) of a ``timestamp;event`` line.
+def _event_parts(parts: Column) -> dict[str, Column]:
+    """``dt`` and ``event`` of a line split at every semicolon.
 
-    The line is split at every semicolon; the first field must be exactly a calendar time with
-    an optional 1-6 digit fraction, the second (CR and LF removed, nothing else changed) is the
-    event name.  Further fields are ignored.
+    The first field must be exactly a calendar time with an optional 1-6 digit fraction, the second
+    (CR and LF removed, nothing else changed) is the event name.  Further fields are ignored.
     """
-    parts = F.split(line, ";", -1)
-    stamp = F.get(parts, 0)
-    dt = parse_utc_datetime(stamp)
-    valid = (F.size(parts) >= 2) & dt.isNotNull()
-    event = F.translate(F.get(parts, 1), "\r\n", "")
-    return (F.when(valid, dt), F.when(valid, event), F.coalesce(valid, F.lit(False)))
+    return {"dt": F.when(F.size(parts) >= 2, parse_utc_datetime(F.get(parts, 0))), "event": F.translate(F.get(parts, 1), "\r\n", "")}
 
 
 def parse_event_lines(df: DataFrame, line_col: str = "line",
                       keep: tuple[str, ...] = ("feed_offset", "source", "arrived_at")) -> DataFrame:
-    dt, event, valid = event_fields(F.col(line_col))
-    return df.select(*keep, dt.alias("dt"), event.alias("event"), valid.alias("is_valid"))
+    parsed = df.select(*keep, _once(F.split(F.col(line_col), ";", -1), _event_parts))
+    valid = F.col("dt").isNotNull()
+    return parsed.select(*keep, "dt", F.when(valid, F.col("event")).alias("event"), valid.alias("is_valid"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -60,31 +63,22 @@ def access_log_pattern(allow_root_path: bool = True) -> str:
 LOG_FIELDS = ("ip", "date", "path", "status", "bytes_sent", "agent")
 
 
-def access_log_fields(line: Column, allow_root_path: bool = True) -> dict[str, Column]:
-    # One match a line: the whole line is replaced by the groups, one on each row, as no group can
-    # hold a line feed.  A line that does not match leaves all groups empty.
+def _log_groups(line: Column, allow_root_path: bool) -> Column:
+    """All groups from one match: the whole line is replaced by them, one on each row, as no group
+    can hold a line feed.  A line that does not match leaves all of them empty."""
     whole = r"\A(?:(?s:.*?)" + access_log_pattern(allow_root_path) + r"(?s:.*)|(?s:.*))\z"
-    groups = F.split(F.regexp_replace(line, whole, "$1\n$2\n$3\n$4\n$5\n$6"), "\n", -1)
-    valid = F.coalesce(F.get(groups, 0) != "", F.lit(False))
+    return F.split(F.regexp_replace(line, whole, "$1\n$2\n$3\n$4\n$5\n$6"), "\n", -1)
 
-    def group(i: int) -> Column:
-        return F.when(valid, F.get(groups, i - 1))
 
-    return {
-        "ip": group(1),
-        "date": group(2),
-        "path": group(3),
-        "status": group(4).try_cast("int"),
-        "bytes_sent": group(5).try_cast("bigint"),
-        "agent": group(6),
-        "is_valid": valid,
-    }
+def _log_fields(groups: Column) -> dict[str, Column]:
+    valid = F.coalesce(F.get(groups, 0) != "", F.lit(False))
+    fields = {name: F.when(valid, F.get(groups, i)) for i, name in enumerate(LOG_FIELDS)}
+    return fields | {"status": fields["status"].try_cast("int"), "bytes_sent": fields["bytes_sent"].try_cast("bigint"), "is_valid": valid}
 
 
 def parse_access_logs(df: DataFrame, line_col: str = "line", allow_root_path: bool = True,
                       keep: tuple[str, ...] = ("feed_offset", "source", "arrived_at")) -> DataFrame:
-    fields = access_log_fields(F.col(line_col), allow_root_path)
-    return df.select(*keep, *[c.alias(n) for n, c in fields.items()])
+    return df.select(*keep, _once(_log_groups(F.col(line_col), allow_root_path), _log_fields))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -129,53 +123,40 @@ def parse_rating_lines(df: DataFrame, line_col: str = "line", stamp_col: str = "
 # ---------------------------------------------------------------------------------------------
 # Envelopes: {"value": LINE, "timestamp": "...", "id": UUID}
 
-ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("value", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("id", T.StringType()),
-])
-
-
-def envelope_fields(data: Column) -> dict[str, Column]:
-    """Decoded envelope: ``is_object`` (the text is one JSON object and nothing else), ``value``,
-    ``timestamp`` and ``id`` (null unless the object has them as strings)."""
-    # Spark's JSON functions ignore text after the first value; in brackets it is an error.
-    alone = F.json_array_length(F.concat(F.lit("["), data, F.lit("]"))) == 1
-    is_object = F.json_object_keys(data).isNotNull() & alone & F.rtrim(F.translate(data, "\r\n\t", "   ")).endswith("}")
-    parsed = F.try_parse_json(data)
-    env = F.from_json(data, ENVELOPE_SCHEMA)
-    return {
-        "is_object": F.coalesce(is_object, F.lit(False)),
-        **{name: F.when(is_object & (F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")) == "STRING"), env[name])
-           for name in ("value", "timestamp", "id")},
-    }
+def _envelope_fields(records: Column) -> dict[str, Column]:
+    """``value``, ``timestamp`` and ``id`` of the only record, null unless it has them as text."""
+    alone = F.try_variant_get(records, "$[1]", "variant").isNull()
+
+    def text(name: str) -> Column:
+        is_text = F.schema_of_variant(F.try_variant_get(records, f"$[0].{name}", "variant")) == "STRING"
+        return F.when(alone & is_text, F.try_variant_get(records, f"$[0].{name}", "string"))
+
+    return {f"_{name}": text(name) for name in ("value", "timestamp", "id")}
+
+
+def _decoded(data: Column) -> Column:
+    # Spark ignores text after the first JSON value; in brackets it is an error.
+    whole = F.rtrim(F.translate(data, "\r\n\t", "   ")).endswith("}")
+    return _once(F.when(whole, F.try_parse_json(F.concat(F.lit("["), data, F.lit("]")))), _envelope_fields)
 
 
 def parse_event_envelopes(df: DataFrame,
                           keep: tuple[str, ...] = ("shard_id", "seq_no", "arrived_at")) -> DataFrame:
     """Event-feed envelopes -> (id, dt, event, produced_at, is_valid)."""
-    env = envelope_fields(F.col("data"))
-    staged = df.select(*keep, *[c.alias("_" + n) for n, c in env.items()])
-    dt, event, line_ok = event_fields(F.col("_value"))
-    produced = parse_utc_datetime(F.col("_timestamp"))
-    valid = F.col("_is_object") & line_ok & produced.isNotNull()
-    return staged.select(
-        *keep, F.col("_id").alias("id"),
-        F.when(valid, dt).alias("dt"), F.when(valid, event).alias("event"),
-        F.when(valid, produced).alias("produced_at"),
-        F.coalesce(valid, F.lit(False)).alias("is_valid"))
+    decoded = df.select(*keep, _decoded(F.col("data")))
+    record = F.struct(F.split("_value", ";", -1).alias("parts"), "_timestamp")
+    parsed = decoded.select(*keep, "_id", _once(record, lambda r: _event_parts(r["parts"]) | {"produced_at": parse_utc_datetime(r["_timestamp"])}))
+    valid = F.col("dt").isNotNull() & F.col("produced_at").isNotNull()
+    return parsed.select(*keep, F.col("_id").alias("id"), *[F.when(valid, F.col(c)).alias(c) for c in ("dt", "event", "produced_at")],
+                         valid.alias("is_valid"))
 
 
 def parse_log_envelopes(df: DataFrame, allow_root_path: bool = True,
                         keep: tuple[str, ...] = ("shard_id", "seq_no", "arrived_at",
                                                  "partition_key")) -> DataFrame:
     """Log-feed envelopes -> the access-log fields of the carried line, plus ``is_valid``."""
-    env = envelope_fields(F.col("data"))
-    staged = df.select(*keep, env["value"].alias("_value"))
-    fields = access_log_fields(F.col("_value"), allow_root_path)
-    valid = fields.pop("is_valid")
-    return staged.select(*keep, *[F.when(valid, c).alias(n) for n, c in fields.items()],
-                         valid.alias("is_valid"))
+    decoded = df.select(*keep, _decoded(F.col("data")))
+    return decoded.select(*keep, _once(_log_groups(F.col("_value"), allow_root_path), _log_fields))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+FOLDER_TIME = "yyyy-MM-dd'T'HH-mm-ss"
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits, nothing around it.
 DATETIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"

@@ -5,7 +5,6 @@ Plain joins, unions, intersections and filters are DataFrame methods and are use
 
 * :func:`ordered_concat` -- comma-joined values per group in a given order, built in two levels
   so one huge group is concatenated by many tasks;
-* :func:`first_min_max` -- count, first (by position), min and max in one aggregation;
 * :func:`multiples_of` -- divisibility with the sign rules of floor division;
 * :func:`key_value` -- key a record by one of its fields.
 """
@@ -40,12 +39,6 @@ def ordered_concat(df: DataFrame, group_cols: Sequence[str], value: Column, orde
     return merged
 
 
-def first_min_max(df: DataFrame, value: str, position: str) -> DataFrame:
-    """One row: ``count``, ``first`` (the value at the smallest position), ``min`` and ``max``."""
-    return df.agg(F.count(F.lit(1)).alias("count"), F.min_by(value, position).alias("first"),
-                  F.min(value).alias("min"), F.max(value).alias("max"))
-
-
 def multiples_of(value: Column, divisor: int) -> Column:
     """True for multiples of ``divisor``, negatives included (``pmod`` keeps the divisor's sign,
     so -3 is a multiple of 3 and -4 is not)."""

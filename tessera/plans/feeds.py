@@ -45,7 +45,9 @@ def envelope_redelivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     number, key and data), and redeliveries -- the duplicates a consumer sees when it reads
     from the oldest record, which the running counts count again as the source delivers them."""
     env = read_table(spark, data_dir, "envelopes")
-    per_record = env.groupBy("stream", "shard_id", "seq_no", "partition_key", "data").agg(
+    # Message texts can be long; a digest of key and text stands for them in the shuffle.
+    content = F.sha2(F.to_json(F.struct("partition_key", "data")), 256)
+    per_record = env.groupBy("stream", "shard_id", "seq_no", content.alias("content")).agg(
         F.count(F.lit(1)).alias("copies"))
     return per_record.groupBy("stream", "shard_id").agg(
         F.sum("copies").alias("records"), F.count(F.lit(1)).alias("distinct_records"),

@@ -20,8 +20,9 @@ DEFAULT_FEATURES = ("nox", "rm", "dis", "rad", "tax", "ptratio", "b")
 LABEL = "medv"
 
 
-def load_housing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "housing")
+def load_housing(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The stored table, or CSV files with a header, kept cached for the steps that follow."""
+    return housing_from_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "housing")
 
 
 def housing_from_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -32,9 +33,9 @@ def housing_from_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_inferred_csv(spark, path, cache=True)
 
 
-def housing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_profile(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of every numeric column, in one scan."""
-    return profile(load_housing(spark, data_dir))
+    return profile(load_housing(spark, data_dir, csv_path))
 
 
 def integer_figures(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
@@ -61,8 +62,7 @@ def integer_figures(df: DataFrame, columns: Sequence[str], order: str) -> DataFr
 def housing_integer_figures(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Figures of the integer columns ``chas``, ``rad`` and ``tax``, from the stored table or from
     CSV files with a header."""
-    housing = housing_from_csv(spark, csv_path) if csv_path else load_housing(spark, data_dir)
-    return integer_figures(housing, ("chas", "rad", "tax"), "tract_id")
+    return integer_figures(load_housing(spark, data_dir, csv_path), ("chas", "rad", "tax"), "tract_id")
 
 
 def housing_target_correlation(spark: SparkSession, data_dir: str, target: str = LABEL) -> DataFrame:
@@ -84,29 +84,30 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def housing_feature_vectors(spark: SparkSession, data_dir: str,
-                            features: Sequence[str] = DEFAULT_FEATURES, label: str = LABEL) -> DataFrame:
+                            features: Sequence[str] = DEFAULT_FEATURES, label: str = LABEL,
+                            csv_path: str | None = None) -> DataFrame:
     """Feature values as one double array per complete row, beside the label."""
-    return regression.feature_rows(load_housing(spark, data_dir), features, label, "tract_id")
+    return regression.feature_rows(load_housing(spark, data_dir, csv_path), features, label, "tract_id")
 
 
 def fit(spark: SparkSession, data_dir: str, features: Sequence[str] = DEFAULT_FEATURES,
-        label: str = LABEL, seed: int = 42) -> regression.FittedRegression:
-    rows = housing_feature_vectors(spark, data_dir, features, label)
+        label: str = LABEL, seed: int = 42, csv_path: str | None = None) -> regression.FittedRegression:
+    rows = housing_feature_vectors(spark, data_dir, features, label, csv_path)
     return regression.fit_linear(rows, features, seed=seed)
 
 
-def housing_linreg_fit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def housing_linreg_fit(spark: SparkSession, data_dir: str, seed: int = 42, csv_path: str | None = None) -> DataFrame:
     """``(term, weight)``: the intercept and one weight per feature."""
-    fitted = fit(spark, data_dir, seed=seed)
+    fitted = fit(spark, data_dir, seed=seed, csv_path=csv_path)
     terms = [("intercept", float(fitted.model.intercept))] + [
         (name, float(w)) for name, w in zip(fitted.feature_names, fitted.model.coefficients.toArray())]
     return spark.createDataFrame(terms, "term string, weight double")
 
 
-def housing_linreg_summary(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def housing_linreg_summary(spark: SparkSession, data_dir: str, seed: int = 42, csv_path: str | None = None) -> DataFrame:
     """Training metrics from the model's own predictions, with the solver's iteration count and
     objective history."""
-    fitted = fit(spark, data_dir, seed=seed)
+    fitted = fit(spark, data_dir, seed=seed, csv_path=csv_path)
     summary = fitted.model.summary
     metrics = regression.error_metrics(fitted.score(fitted.train), "n_train")
     history = [float(v) for v in summary.objectiveHistory]
@@ -115,23 +116,23 @@ def housing_linreg_summary(spark: SparkSession, data_dir: str, seed: int = 42) -
         F.array(*[F.lit(v) for v in history]).cast("array<double>").alias("objective_history"))
 
 
-def housing_linreg_residuals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def housing_linreg_residuals(spark: SparkSession, data_dir: str, seed: int = 42, csv_path: str | None = None) -> DataFrame:
     """Label, prediction and residual of every training row."""
-    fitted = fit(spark, data_dir, seed=seed)
+    fitted = fit(spark, data_dir, seed=seed, csv_path=csv_path)
     scored = fitted.score(fitted.train)
     return scored.select("tract_id", "label", "prediction",
                          (F.col("label") - F.col("prediction")).alias("residual"))
 
 
-def housing_linreg_predict(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def housing_linreg_predict(spark: SparkSession, data_dir: str, seed: int = 42, csv_path: str | None = None) -> DataFrame:
     """Predictions of the fitted model for every held-out row."""
-    fitted = fit(spark, data_dir, seed=seed)
+    fitted = fit(spark, data_dir, seed=seed, csv_path=csv_path)
     return fitted.score(fitted.test).select("tract_id", "features", "label", "prediction")
 
 
-def housing_linreg_holdout_metrics(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def housing_linreg_holdout_metrics(spark: SparkSession, data_dir: str, seed: int = 42, csv_path: str | None = None) -> DataFrame:
     """Held-out row count, RMSE and R-squared of the regression."""
-    return regression.error_metrics(housing_linreg_predict(spark, data_dir, seed), "n_test")
+    return regression.error_metrics(housing_linreg_predict(spark, data_dir, seed, csv_path), "n_test")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ shared work folder, and returns the job's result read back from its sink.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,6 +21,7 @@ from tessera.functions.timefmt import parse_utc_datetime, utc_day
 from tessera.plans.events import pair_total, running_totals, valid_events
 from tessera.plans.logs import JOIN_COLUMNS, per_interval_feed_counts, request_counts, three_feed_join
 from tessera.session import new_work_dir
+from tessera.sources.streams import as_envelopes, watch_text_lines
 from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
 from tessera.streaming.alerts import bursts
@@ -32,12 +34,23 @@ FILES_PER_BATCH = 1000
 LOG_FIELDS_TEXT = ("ip", "date", "path", "status", "bytes_sent", "agent")
 
 
-def _parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_event_lines(stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH))
+def _lines(spark: SparkSession, data_dir: str, table: str, text_path: str | None = None,
+           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A feed's lines as a stream: the stored table, or text files (also compressed ones) that lie or
+    arrive at ``text_path``, which know neither feed nor position."""
+    if text_path is None:
+        return stream_table(spark, data_dir, table, files_per_batch)
+    return watch_text_lines(spark, text_path, files_per_batch).select(
+        F.lit(None).cast("long").alias("feed_offset"), F.lit(None).cast("int").alias("source"), "arrived_at", F.col("value").alias("line"))
 
 
-def _events(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
-    return valid_events(_parse_events(spark, data_dir), sources)
+def _parse_events(spark: SparkSession, data_dir: str, text_path: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return parse_event_lines(_lines(spark, data_dir, "event_lines", text_path, files_per_batch))
+
+
+def _events(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None, text_path: str | None = None,
+            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return valid_events(_parse_events(spark, data_dir, text_path, files_per_batch), sources)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -45,26 +58,24 @@ def _events(spark: SparkSession, data_dir: str, sources: Sequence[int] | None =
 
 
 def _parsed_rows(parsed: DataFrame, raw: str, store_dir: str) -> DataFrame:
-    """Store the valid rows of a parsed stream and, with their ``raw`` text, the others; return
-    both.  Running again with the same folder adds only what is new."""
-    spark, columns = parsed.sparkSession, [c for c in parsed.columns if c != raw]
-    stored = jobs.parse_with_rejects(parsed, f"{store_dir}/valid", f"{store_dir}/rejects", f"{store_dir}/checkpoint",
-                                     valid_cols=columns)
-    valid, rejects = (s.read(spark, parsed.schema).select(*columns) for s in stored)
-    return valid.unionByName(rejects)
-
-
-def event_feed_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Every line of the event feeds with ``dt``, ``event`` and ``is_valid``."""
-    lines = stream_table(spark, data_dir, "event_lines", FILES_PER_BATCH)
+    """Store the rows of a parsed stream in one table with a folder for the valid ones and one for the
+    others, which keep their ``raw`` text; return both.  Running again adds only what is new."""
+    kept = parsed.withColumn(raw, F.when(~F.col("is_valid"), F.col(raw)))
+    stored = jobs.stage_batches(kept, lambda batch: batch, f"{store_dir}/rows", f"{store_dir}/checkpoint", partition_by=["is_valid"])
+    return stored.read(parsed.sparkSession, parsed.schema).select(*(F.col(c).cast(kind) for c, kind in parsed.dtypes if c != raw))
+
+
+def event_feed_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None, text_path: str | None = None) -> DataFrame:
+    """Every line of the event feeds, or of text files, with ``dt``, ``event`` and ``is_valid``."""
+    lines = _lines(spark, data_dir, "event_lines", text_path)
     return _parsed_rows(parse_event_lines(lines, keep=("feed_offset", "source", "arrived_at", "line")), "line",
                         store_dir or new_work_dir(spark, "event-rows"))
 
 
 def log_feed_rows(spark: SparkSession, data_dir: str, allow_root_path: bool = True,
-                  store_dir: str | None = None) -> DataFrame:
-    """Every line of the access-log feeds with its parsed fields and ``is_valid``."""
-    lines = stream_table(spark, data_dir, "log_lines", FILES_PER_BATCH)
+                  store_dir: str | None = None, text_path: str | None = None) -> DataFrame:
+    """Every line of the access-log feeds, or of text files, with its parsed fields and ``is_valid``."""
+    lines = _lines(spark, data_dir, "log_lines", text_path)
     parsed = parse_access_logs(lines, allow_root_path=allow_root_path, keep=("feed_offset", "source", "arrived_at", "line"))
     return _parsed_rows(parsed, "line", store_dir or new_work_dir(spark, "log-rows"))
 
@@ -74,16 +85,18 @@ def rating_feed_rows(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _parsed_rows(_ratings_feed(spark, data_dir), "line", store_dir or new_work_dir(spark, "rating-rows"))
 
 
-def event_message_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Every event-feed record of the message stream, from the oldest on, decoded."""
-    parsed = parse_event_envelopes(_envelopes(spark, data_dir, "event-feed"),
+def event_message_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Every event-feed record of the message stream, from the oldest on, decoded.  ``records`` is a
+    connector's stream to read in place of the stored table."""
+    parsed = parse_event_envelopes(_envelopes(spark, data_dir, "event-feed", records),
                                    keep=("shard_id", "seq_no", "arrived_at", "data"))
     return _parsed_rows(parsed, "data", store_dir or new_work_dir(spark, "event-messages"))
 
 
-def log_message_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Every log-feed record of the message stream, from the oldest on, decoded and parsed."""
-    parsed = parse_log_envelopes(_envelopes(spark, data_dir, "log-feed"),
+def log_message_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Every log-feed record of the message stream, from the oldest on, decoded and parsed.  ``records``
+    is a connector's stream to read in place of the stored table."""
+    parsed = parse_log_envelopes(_envelopes(spark, data_dir, "log-feed", records),
                                  keep=("shard_id", "seq_no", "arrived_at", "partition_key", "data"))
     return _parsed_rows(parsed, "data", store_dir or new_work_dir(spark, "log-messages"))
 
@@ -92,30 +105,35 @@ def log_message_rows(spark: SparkSession, data_dir: str, store_dir: str | None =
 # Event feeds
 
 
-def event_running_counts(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None) -> DataFrame:
+def event_running_counts(spark: SparkSession, data_dir: str, sources: Sequence[int] | None = None, text_path: str | None = None) -> DataFrame:
     """All-time count per event type, kept as running state and re-emitted in full each batch."""
     d = new_work_dir(spark, "event-running-counts")
-    sink = jobs.running_counts(_events(spark, data_dir, sources), ["event"], f"{d}/state", f"{d}/checkpoint")
+    sink = jobs.running_counts(_events(spark, data_dir, sources, text_path), ["event"], f"{d}/state", f"{d}/checkpoint")
     return sink.latest(spark, "event string, n bigint")
 
 
 def event_counts_restart(spark: SparkSession, data_dir: str, runs: int = 3,
                          checkpoint_dir: str | None = None) -> DataFrame:
-    """Running event counts run ``runs`` times from one checkpoint: every run after the first
-    resumes where the previous stopped, so no line is counted twice or lost."""
+    """Running event counts run ``runs`` times from one checkpoint.  All runs but the last take one
+    file at a time and stop after a batch, whatever remains; each goes on where the one before
+    stopped, so no line is counted twice or lost."""
     d = checkpoint_dir or new_work_dir(spark, "event-counts-restart")
     sink = None
-    for _ in range(max(1, runs)):
-        sink = jobs.running_counts(_events(spark, data_dir), ["event"], f"{d}/state", f"{d}/checkpoint")
+    for left in reversed(range(max(1, runs))):
+        lines = _events(spark, data_dir, files_per_batch=1 if left else FILES_PER_BATCH)
+        sink = jobs.running_counts(lines, ["event"], f"{d}/state", f"{d}/checkpoint", batches=1 if left else None)
     return sink.latest(spark, "event string, n bigint")
 
 
 def event_interval_counts(spark: SparkSession, data_dir: str, interval: str = "1 hour",
-                          sources: Sequence[int] | None = None) -> DataFrame:
-    """Valid events per type in every arrival interval, counted batch by batch and added up."""
+                          sources: Sequence[int] | None = None, every: str | None = None, show_rows: int = 0) -> DataFrame:
+    """Valid events per type in every arrival interval, counted batch by batch and added up.
+
+    With ``every``, such as ``interval``, the job goes on in the background with one trigger for each,
+    and the result has the counts so far.  ``show_rows`` prints that many counts of each batch."""
     d = new_work_dir(spark, "event-interval-counts")
     sink = jobs.interval_counts(_events(spark, data_dir, sources), ["event"], interval,
-                                f"{d}/changes", f"{d}/checkpoint")
+                                f"{d}/changes", f"{d}/checkpoint", every=every, show_rows=show_rows)
     current = sink.current(spark, ["window_start", "window_end", "event"],
                            "window_start timestamp, window_end timestamp, event string, n bigint")
     return current.select("window_start", "event", "n")
@@ -182,10 +200,9 @@ def event_history(events: DataFrame, messages: DataFrame, store_dir: str) -> Dat
         sink = jobs.stage_batches(rows.where("is_valid"), distinct, f"{store_dir}/{name}", f"{store_dir}/{name}-checkpoint")
         stored.append(sink.read(spark, "route string, dt timestamp, event string, arrived_at timestamp")
                       .select(*event, "arrived_at"))
-    hour = F.date_trunc("hour", "dt")
-    return distinct(stored[0].unionByName(stored[1])).groupBy(hour.alias("event_hour"), "event").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("arrived_at") >= hour + F.expr("INTERVAL 1 HOUR")).alias("n_late"))
+    hours = distinct(stored[0].unionByName(stored[1])).withColumn("hour", F.window("dt", "1 hour"))
+    return hours.groupBy(F.col("hour.start").alias("event_hour"), "event").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("arrived_at") >= F.col("hour.end")).alias("n_late"))
 
 
 def event_history_hourly(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -345,7 +362,9 @@ def log_path_request_counts(spark: SparkSession, data_dir: str, column: str = "p
 # Message-stream envelopes
 
 
-def _envelopes(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
+def _envelopes(spark: SparkSession, data_dir: str, stream: str, records: DataFrame | None = None) -> DataFrame:
+    if records is not None:
+        return as_envelopes(records)
     return stream_table(spark, data_dir, "envelopes", FILES_PER_BATCH).where(F.col("stream") == stream)
 
 
@@ -391,13 +410,18 @@ def fixed_start(spark: SparkSession, folder: str, start=None):
     return spark.read.schema("start timestamp").json(marker).first().start
 
 
-def envelope_tail_event_counts(spark: SparkSession, data_dir: str, start=None,
-                               checkpoint_dir: str | None = None) -> DataFrame:
-    """Running event counts that skip the backlog: only envelopes that arrived at or after the
-    job's first start count.  ``start`` defaults to the moment the job first runs."""
+# A stored table was written before any job that reads it; its replay starts within the table.
+REPLAY_START = dt.datetime(2026, 6, 4, tzinfo=dt.timezone.utc)
+
+
+def envelope_tail_event_counts(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
+                               checkpoint_dir: str | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Running event counts that skip the backlog: only envelopes that arrived at or after ``start``
+    count.  By default that is the moment the job first runs for a live stream of ``records``, and
+    ``REPLAY_START`` for the stored table."""
     d = checkpoint_dir or new_work_dir(spark, "envelope-tail-counts")
-    since = fixed_start(spark, d, start)
-    valid = (parse_event_envelopes(_envelopes(spark, data_dir, "event-feed"))
+    since = fixed_start(spark, d, start or (REPLAY_START if records is None else None))
+    valid = (parse_event_envelopes(_envelopes(spark, data_dir, "event-feed", records))
              .where(F.col("is_valid") & (F.col("arrived_at") >= F.lit(since))))
     sink = jobs.running_counts(valid, ["event"], f"{d}/snapshots", f"{d}/checkpoint")
     return sink.latest(spark, "event string, n bigint")

@@ -25,14 +25,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.timefmt import FOLDER_TIME, utc_text
 from tessera.streaming.sinks import (BatchTableSink, ChangeLogSink, PartialCountSink, SnapshotSink, fan_out,
                                      preview, run_available)
 
 
 def _start(stream: DataFrame, mode: str, handler, checkpoint: str, name: str | None,
-           every: str | None = None, state_partitions: int | None = None):
+           every: str | None = None, state_partitions: int | None = None, batches: int | None = None):
     writer = stream.writeStream.outputMode(mode).foreachBatch(handler)
-    return run_available(writer, checkpoint, name, every, state_partitions)
+    return run_available(writer, checkpoint, name, every, state_partitions, batches=batches)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -60,12 +61,12 @@ def parse_with_rejects(parsed: DataFrame, valid_path: str, reject_path: str, che
 
 def running_counts(keyed: DataFrame, keys: Sequence[str], snapshot_path: str, checkpoint: str,
                    name: str | None = None, every: str | None = None,
-                   state_partitions: int | None = None) -> SnapshotSink:
+                   state_partitions: int | None = None, batches: int | None = None) -> SnapshotSink:
     """All-time row count per key, the complete table emitted on every trigger (unchanged keys
-    included) and snapshotted under the batch id."""
+    included) and snapshotted under the batch id.  With ``batches`` it stops after so many."""
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     sink = SnapshotSink(snapshot_path)
-    sink.query = _start(counts, "complete", sink, checkpoint, name, every, state_partitions)
+    sink.query = _start(counts, "complete", sink, checkpoint, name, every, state_partitions, batches)
     return sink
 
 
@@ -133,9 +134,10 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
 
 
 def stage_batches(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
-                  every: str | None = None) -> BatchTableSink:
-    """Store what ``prepare`` makes of each micro-batch, once, under the batch id."""
-    sink = BatchTableSink(path, prepare=prepare)
+                  every: str | None = None, partition_by: Sequence[str] = ()) -> BatchTableSink:
+    """Store what ``prepare`` makes of each micro-batch, once, under the batch id.  ``partition_by``
+    names columns of a few values: every task writes a file for each."""
+    sink = BatchTableSink(path, prepare=prepare, partition_by=partition_by, gather=False)
     sink.query = _start(stream, "append", sink, checkpoint, None, every)
     return sink
 
@@ -154,8 +156,7 @@ def archive_batches(valid: DataFrame, path: str, checkpoint: str, interval: str
     sub-folder, and intervals without rows get no folder."""
     def prepare(batch: DataFrame) -> DataFrame:
         start = F.window("arrived_at", interval)["start"]
-        return batch.select(start.alias("batch_start"), *columns,
-                            F.date_format(start, "yyyy-MM-dd'T'HH-mm-ss").alias("batch"))
+        return batch.select(start.alias("batch_start"), *columns, utc_text(start, FOLDER_TIME).alias("batch"))
 
     sink = BatchTableSink(path, prepare=prepare, partition_by=["batch"], fmt="json")
     sink.query = _start(valid, "append", sink, checkpoint, None, every)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
                   every: str | None = None, state_partitions: int | None = None,
-                  state_store: str | None = None) -> StreamingQuery:
+                  state_store: str | None = None, batches: int | None = None) -> StreamingQuery:
     """Run a streaming query with a durable checkpoint.
 
     Without ``every``: process everything available now, in as many micro-batches as the
@@ -37,7 +37,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     last committed batch.  ``state_partitions`` sets the number of state (shuffle) partitions
     the query is created with, by default the session's shuffle partitions; it cannot change
     later for the same checkpoint.  ``state_store`` names the state store that the query needs, by
-    default the session's."""
+    default the session's.  With ``batches`` the run stops after so many, also while input remains."""
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
@@ -55,6 +55,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
             spark.conf.set(name, value)
     if every:
         return query
+    if batches:
+        while query.isActive and len(query.recentProgress) < batches:
+            query.awaitTermination(0.1)
+        query.stop()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -154,16 +158,17 @@ class BatchTableSink:
     rows to store and may add more partition columns."""
 
     def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
-                 partition_by: Sequence[str] = (), fmt: str = "parquet"):
+                 partition_by: Sequence[str] = (), fmt: str = "parquet", gather: bool = True):
         self.path = path.rstrip("/")
         self.prepare = prepare
         self.partition_by = list(partition_by)
         self.fmt = fmt
+        self.gather = gather
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
         rows = rows.withColumn("batch_id", F.lit(batch_id))
-        if self.partition_by:
+        if self.partition_by and self.gather:
             # Group each folder's rows into few tasks (few files per folder); adaptive
             # execution splits a folder that holds too many rows for one task.
             rows = rows.hint("rebalance", *self.partition_by)

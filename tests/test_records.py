@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.catalog import catalog_id, rating_time
-from tessera.functions.records import (envelope_fields, parse_access_logs, parse_event_envelopes, parse_event_lines,
+from tessera.functions.records import (_decoded, parse_access_logs, parse_event_envelopes, parse_event_lines,
                                        parse_log_envelopes, parse_rating_lines)
-from tessera.operators.relational import first_min_max, key_value, multiples_of, ordered_concat
+from tessera.operators.relational import key_value, ordered_concat
 from tessera.plans import events, feeds, logs
 from tests.conftest import assert_same, duckdb_rows
 
@@ -117,14 +117,6 @@ def test_three_feed_join_row_count(spark):
     assert logs.three_feed_join(df.where("source != 2")).where("r2 IS NULL").count() == 2 * 2
 
 
-def test_numbers_golden(spark):
-    nums = spark.range(-5000, 5000).select(F.col("id").alias("v"), F.col("id").alias("pos"))
-    assert tuple(first_min_max(nums, "v", "pos").first()) == (10000, -5000, -5000, 4999)
-    assert tuple(first_min_max(nums.where("v >= 0"), "v", "pos").first()) == (5000, 0, 0, 4999)
-    assert tuple(first_min_max(nums.where(multiples_of(F.col("v"), 3)), "v", "pos").first()) == \
-        (3333, -4998, -4998, 4998)
-
-
 def test_key_value_joins_with_null_and_repeated_keys(spark):
     left = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3), ("y", 4), (None, 5)], "key string, value long")
     right = spark.createDataFrame([("x", 10), ("x", 20), (None, 30), ("z", 40)], "key string, value long")
@@ -138,9 +130,9 @@ def test_envelopes_hold_one_object_with_text_fields(spark):
     good = '{"value": "v", "timestamp": "t", "id": "7"}'
     lines = [good, good + " more", good + good, "[1]", '{"value": "v", "timestamp": "t", "id": 7}', "{", "", None, good + "\n"]
     df = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, data string")
-    rows = df.select("k", *[c.alias(n) for n, c in envelope_fields(F.col("data")).items()]).orderBy("k").collect()
-    assert [r.is_object for r in rows] == [True, False, False, False, True, False, False, False, True]
-    assert [r.id for r in rows] == ["7", None, None, None, None, None, None, None, "7"]
+    rows = df.select("k", _decoded(F.col("data"))).orderBy("k").collect()
+    assert [r._value for r in rows] == ["v", None, None, None, "v", None, None, None, "v"]
+    assert [r._id for r in rows] == ["7", None, None, None, None, None, None, None, "7"]
 
 
 def test_a_line_feed_makes_ids_and_times_invalid(spark):

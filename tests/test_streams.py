@@ -292,14 +292,16 @@ def test_parsed_feeds_keep_every_row_and_the_text_of_rejects(spark, sf001, scrat
     assert got.dtypes == expected.dtypes
     assert normalize(got.collect()) == normalize(expected.collect())
     assert stream(spark, sf001, store_dir=scratch).count() == expected.count()  # a restart adds nothing
-    rejects = BatchTableSink(f"{scratch}/rejects").read(spark, f"{raw} string")
-    assert raw in rejects.columns and rejects.count() == expected.where("NOT is_valid").count()
+    stored = spark.read.parquet(f"{scratch}/rows")
+    assert stored.where(f"{raw} IS NOT NULL").count() == expected.where("NOT is_valid").count()
+    assert stored.where(f"is_valid = (cast({raw} IS NULL as string))").count() == expected.count()
 
 
 def test_three_feed_join_spreads_a_busy_key(spark):
     t = dt.datetime(2026, 6, 1, 10, 0, 0)
     rows = [(100 * source + i, source, t, "/busy") for source, n in ((1, 60), (2, 20), (3, 3)) for i in range(n)]
-    joined = logs.three_feed_join(spark.createDataFrame(rows, "feed_offset long, source int, arrived_at timestamp, path string"))
+    joined = logs.three_feed_join(spark.createDataFrame(rows, "feed_offset long, source int, arrived_at timestamp, path string"),
+                                    joined_rows=300)
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in per_task) == 60 * 20 * 3
     assert len(per_task) > 2 and joined.distinct().count() == 60 * 20
