@@ -55,28 +55,24 @@ class Element:
     """An open element: its place in the tree and whether its text can be content.
 
     ``marks`` are the words that speak against it, and ``doubtful`` is the nearest element with
-    marks, itself or around it.
+    marks, itself or around it.  ``path`` is the number of its tag path, ``article`` and ``title`` are
+    the nearest element of these around it.
     """
 
-    __slots__ = ("tag", "parent", "path", "skipped", "marks", "doubtful")
+    __slots__ = ("tag", "parent", "place", "path", "depth", "article", "title", "skipped", "marks", "doubtful")
 
-    def __init__(self, tag: str, attributes: list[tuple[str, str | None]], parent: Element | None) -> None:
-        self.tag, self.parent = tag, parent
-        self.path = f"{parent.path}/{tag}" if parent else tag
+    def __init__(self, tag: str, attributes: list[tuple[str, str | None]], parent: Element | None, place: int, path: int) -> None:
+        self.tag, self.parent, self.place, self.path = tag, parent, place, path
+        self.depth = parent.depth + 1 if parent else 0
+        self.article: Element | None = self if tag == "article" else parent.article if parent else None
+        self.title = tag == "h1" or bool(parent and parent.title)
         words = {w for name, value in attributes if name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
-        header = (tag == "header" or words & HEADER_WORDS) and not (parent and parent.within("article"))
+        header = (tag == "header" or words & HEADER_WORDS) and not (parent and parent.article)
         self.skipped = bool(parent and parent.skipped or tag in SKIPPED_TAGS)
         self.marks = frozenset({tag} & DOUBTFUL_TAGS | ({"header"} if header else set())
                                | (words & SKIPPED_WORDS if tag not in ("html", "body", "main") else set()))
         self.doubtful: Element | None = self if self.marks else parent.doubtful if parent else None
 
-    def within(self, tag: str) -> Element | None:
-        """This element or the nearest around it with that tag."""
-        at: Element | None = self
-        while at and at.tag != tag:
-            at = at.parent
-        return at
-
     def around(self) -> Iterator[Element]:
         at: Element | None = self
         while at:
@@ -89,7 +85,10 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.at = Element("", [], None)
+        self.at = Element("", [], None, 0, 0)
+        self.elements = [self.at]  # every element after the one around it
+        self.paths: dict[tuple[int, str], int] = {}
+        self.open: dict[str, int] = defaultdict(int)
         self.text: list[tuple[Element, str]] = []
         self.blocks: list[list[tuple[Element, str]]] = []
         self.feed(html)
@@ -103,9 +102,13 @@ class Page(HTMLParser):
 
     def leave(self, tags: set[str], inside: set[str]) -> None:
         """Close the nearest open element with one of the tags, unless one of ``inside`` is nearer."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for element in self.at.around():
             if element.tag in tags and element.parent:
-                self.at = element.parent
+                while self.at is not element.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             if element.tag in inside:
                 return
@@ -119,7 +122,10 @@ class Page(HTMLParser):
         elif tag == "br":
             self.text.append((self.at, " "))
         if tag not in VOID:
-            self.at = Element(tag, attributes, self.at)
+            path = self.paths.setdefault((self.at.path, tag), len(self.paths) + 1)
+            self.at = Element(tag, attributes, self.at, len(self.elements), path)
+            self.elements.append(self.at)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -187,7 +193,7 @@ def minor(blocks: list[tuple[Element, str]], marked: set[Element]) -> set[Elemen
 
     held = {key: sum(values[k] for k in rows) for key, rows in inside.items()}
     known = kept(range(len(blocks)))
-    for key in sorted(inside, key=lambda x: (-held[x], x[0].path.count("/"))):
+    for key in sorted(inside, key=lambda x: (-held[x], x[0].depth)):
         if held[key] < MOST * (held[key] + known):
             break
         outer = key[0].doubtful
@@ -202,35 +208,43 @@ def minor(blocks: list[tuple[Element, str]], marked: set[Element]) -> set[Elemen
     return {x for x in marked if (x.parent, x.marks) not in stay} if known else set()
 
 
-def article(blocks: list[tuple[Element, str]]) -> Element:
+def sums(elements: list[Element], blocks: list[tuple[Element, str]], values: np.ndarray) -> np.ndarray:
+    """For each element the sum of the values of all blocks in it, added up from the inside out."""
+    held = np.zeros(len(elements))
+    np.add.at(held, [element.place for element, _ in blocks], values)
+    held = held.tolist()
+    for element in reversed(elements[1:]):
+        held[element.parent.place] += held[element.place]
+    return np.array(held)
+
+
+def article(elements: list[Element], blocks: list[tuple[Element, str]]) -> Element:
     """The element that holds the content."""
     values = path_values(blocks)
     content = values >= min(values.std(), values.max())
-    held: dict[Element, float] = defaultdict(float)
-    for (element, _), value in zip(blocks, values * content):
-        for around in element.around():
-            held[around] += value
-    depth = {element: element.path.count("/") for element in held}
-    found = max((x for x in held if held[x] >= MOST * values[content].sum() and (x.tag in CONTAINERS or not x.parent)), key=depth.__getitem__)
-    if whole := found.within("article"):
-        return whole
-    while found.parent:  # up to where text begins that is neither content nor the title
-        more = [(e, c) for (e, _), c in zip(blocks, content) if found.parent in e.around() and found not in e.around()]
-        if not all(c or e.tag in HEADINGS for e, c in more):
-            break
+    most = sums(elements, blocks, values * content) >= MOST * values[content].sum()
+    found = max((x for x in elements if most[x.place] and (x.tag in CONTAINERS or not x.parent)), key=lambda x: x.depth, default=elements[0])
+    if found.article:
+        return found.article
+    other = sums(elements, blocks, np.array([not c and e.tag not in HEADINGS for (e, _), c in zip(blocks, content)]))
+    while found.parent and other[found.parent.place] == other[found.place]:  # up to where text begins that is neither content nor the title
         found = found.parent
     return found
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty if the page has no text."""
-    pieces = Page(html or "").blocks
+    page = Page(html or "")
+    pieces = page.blocks
     marked = {x for block in pieces for element, _ in block for x in doubts(element)}
     blocks = joined(pieces, minor(joined(pieces, set()), marked) if marked else marked)
     if not blocks:
         return ""
-    root = article(blocks)
-    return "\n".join(text for element, text in blocks if root in element.around() or element.within("h1"))
+    root, inside = article(page.elements, blocks), [False] * len(page.elements)
+    for element in page.elements:
+        inside[element.place] = element is root or bool(element.parent and inside[element.parent.place])
+    first = next((k for k, (element, _) in enumerate(blocks) if inside[element.place]), 0)
+    return "\n".join(text for k, (element, text) in enumerate(blocks) if inside[element.place] or element.title and k < first)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", to: str = "text") -> DataFrame:
