@@ -2,11 +2,12 @@
 
 The relation of a length lists, sorted by position, which phrase starts at each word.  It is stored
 in blocks, cut only where no phrase can cross.  To get the next length, neighbouring positions of
-the same piece are joined; the new phrases are counted, first within the block and then over the
-whole corpus; and only occurrences of frequent ones are joined any further.
+the same piece are joined and the new phrases counted, first within the block.  Blocks then send
+hashes of their phrases with these counts; those that add up to a frequent phrase come back, and
+the relation is joined with them before it is extended.  Only phrases that pass are named and
+counted exactly, so a hash that two phrases share changes no result.
 
-What is shuffled are the distinct phrases of each block with their counts, so a common phrase
-gives one row for each block and no task holds all of its occurrences.
+What is shuffled for a phrase is a few bytes from each block, so a common one gathers nowhere.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +26,12 @@ from tessera.llm.chunks import Numbering
 from tessera.session import new_work_dir, ship_package
 
 BLOCK_BYTES = 16 << 20
+# Hashes are compared in ranges; so many words of the corpus make another range.
+RANGE_WORDS = 1 << 20
 UNDETERMINED = "und"
 # What ends a piece becomes a line feed, what ends a word a space.
 _MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
-_WORDS = "block long, lang string, words long, cells binary, phrases array<string>, counts array<int>"
+_RELATION = "block long, lang string, words long, cells binary, phrases string, counts array<int>"
 
 
 def _blocks(texts: pa.Array) -> Iterator[bytes]:
@@ -44,12 +48,13 @@ def _blocks(texts: pa.Array) -> Iterator[bytes]:
     yield joined[start:]
 
 
-def _row(block: int, lang: str, words: int, cells: np.ndarray, phrases: list, counts: np.ndarray) -> pa.RecordBatch:
-    """One block: the number of the phrase at each position or -1, and all phrases with their counts."""
+def _row(block: int, lang: str, words: int, cells: np.ndarray, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+    """One block: which phrase starts at each position or -1, and the phrases with their counts.
+    Positions are stored byte by byte, all first bytes first, as the last ones are mostly equal."""
+    planes = cells.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return pa.RecordBatch.from_arrays(
-        [pa.array([block]), pa.array([lang]), pa.array([words]), pa.array([cells.astype("<i4").tobytes()], pa.binary()),
-         pa.array([phrases], pa.list_(pa.string())), pa.array([counts.astype(np.int32)], pa.list_(pa.int32()))],
-        ["block", "lang", "words", "cells", "phrases", "counts"])
+        [pa.array([block]), pa.array([lang]), pa.array([words]), pa.array([planes], pa.binary()), pa.array([b"\n".join(phrases).decode()]),
+         pa.array([counts.astype(np.int32)], pa.list_(pa.int32()))], ["block", "lang", "words", "cells", "phrases", "counts"])
 
 
 def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,39 +62,91 @@ def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lang in pc.unique(batch["lang"]).to_pylist():
-            for piece in _blocks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                tokens = piece.replace(b"\n", b" \n ").split(b" ")
+            for pieces in _blocks(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                tokens = pieces.replace(b"\n", b" \n ").split(b" ")
                 numbers = Numbering()
                 numbers[b"\n"], numbers[b""]
                 cells = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
-                cells = cells[cells != 1] - 2  # the end of a piece is -2, nothing between spaces is left out
+                cells = np.maximum(cells[cells != 1] - 2, -1)  # the end of a piece is -1; nothing stands between two spaces
                 counts = np.bincount(cells[cells >= 0], minlength=len(numbers) - 2)
-                yield _row(block, lang, int(counts.sum()), np.maximum(cells, -1), [x.decode() for x in numbers.new[2:]], counts)
+                yield _row(block, lang, int(counts.sum()), cells, numbers.new[2:], counts)
                 block += 1
 
 
-def _joined_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join frequent phrases that start at neighbouring positions into phrases of one more word."""
-    for batch in batches:
-        for block, lang, cells, numbers, phrases in zip(*(batch[x] for x in ("block", "lang", "cells", "numbers", "phrases"))):
-            at, numbers, phrases = np.frombuffer(cells.as_buffer(), "<i4"), numbers.values.to_numpy(), phrases.values.to_pylist()
-            kept = np.full(max(at.max(initial=0), numbers.max()) + 2, -1)  # the last entry serves -1
-            kept[numbers] = np.arange(len(numbers))
-            first, second = kept[at[:-1]], kept[at[1:]]
-            both = (first >= 0) & (second >= 0)
-            pairs, which, counts = np.unique(first[both] * len(numbers) + second[both], return_inverse=True, return_counts=True)
-            longer = np.full(len(at), -1)
-            longer[:-1][both] = which
-            last = [x.rsplit(" ", 1)[-1] for x in phrases]
-            names = [f"{phrases[a]} {last[b]}" for a, b in zip(*(x.tolist() for x in divmod(pairs, len(numbers))))]
-            yield _row(block.as_py(), lang.as_py(), int(both.sum()), longer, names, counts)
-
-
-def _frequent(relation: DataFrame, least: int) -> DataFrame:
-    """The phrases of each block that are frequent in the whole corpus, with their count there."""
-    own = relation.select("block", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias("number", "own"))
-    return (own.select("block", "lang", "number", "own.phrases", "own.counts").toDF("block", "lang", "number", "phrase", "n")
-            .withColumn("n", F.sum("n").over(Window.partitionBy("lang", "phrase"))).where(F.col("n") >= least))
+def _candidates(row: dict, joined: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The phrases that a stored block offers for the next level: which starts at each position,
+    their counts, their hashes, and for each its two parts among the block's phrases.
+
+    At the first level these are its words.  After that, they are ``joined`` from phrases that
+    start at neighbouring positions, which overlap in all but one word.
+    """
+    cells = np.ascontiguousarray(np.frombuffer(row["cells"], np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    phrases = row["phrases"].encode().split(b"\n") if row["phrases"] else []
+    seed = xxhash.xxh32_intdigest(row["lang"])
+    hashes = np.fromiter((xxhash.xxh64_intdigest(x, seed) for x in phrases), np.uint64, len(phrases))
+    if not joined:
+        parts = np.arange(len(phrases))
+        return cells, np.array(row["counts"]), hashes, np.stack([parts, parts]), phrases
+    both = np.flatnonzero((cells[:-1] >= 0) & (cells[1:] >= 0))
+    pairs, which, counts = np.unique(cells[both].astype(np.int64) * len(phrases) + cells[both + 1], return_inverse=True, return_counts=True)
+    longer = np.full(len(cells), -1)
+    longer[both] = which
+    parts = np.stack(np.divmod(pairs, max(len(phrases), 1)))
+    mixed = (hashes[parts[0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[parts[1]]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return longer, counts, mixed ^ (mixed >> np.uint64(32)), parts, phrases
+
+
+def _address(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each hash, and 32 other bits of it to tell it from others there."""
+    return (hashes % np.uint64(ranges)) << np.uint64(32) | hashes >> np.uint64(32)
+
+
+def _offered(joined: bool, ranges: int):
+    """What each block sends to each range: hashes of its phrases and their counts."""
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            _, counts, hashes, _, _ = _candidates(row, joined)
+            order = np.argsort(addresses := _address(hashes, ranges))
+            addresses, counts = addresses[order], counts[order]
+            own, starts = np.unique(addresses >> np.uint64(32), return_index=True)
+            ends = [*starts[1:], len(addresses)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own.astype(np.int32)), pa.array([row["block"]] * len(own), pa.int64()),
+                 pa.array([addresses[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                 pa.array([counts[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)], pa.binary())], ["range", "block", "hashes", "counts"])
+
+    return offer
+
+
+def _returned(least: int):
+    """Of the hashes sent to a range, those whose counts add up to ``least``, for each block."""
+    def add(sent: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(x.as_buffer(), "<u4") for x in sent["hashes"]]
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in sent["counts"]])
+        which = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+        enough = np.split(np.bincount(which, counts)[which] >= least, np.cumsum([len(x) for x in hashes])[:-1])
+        kept = [(block, h[ok].tobytes()) for block, h, ok in zip(sent["block"].to_pylist(), hashes, enough) if ok.any()]
+        return pa.table({"range": pa.array([sent["range"][0].as_py()] * len(kept), pa.int32()), "block": pa.array([b for b, _ in kept], pa.int64()),
+                         "hashes": pa.array([h for _, h in kept], pa.binary())})
+
+    return add
+
+
+def _extended(joined: bool, ranges: int):
+    """The relation of the next level: only phrases whose hashes came back, now with their names."""
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            cells, counts, hashes, parts, phrases = _candidates(row, joined)
+            back = [np.frombuffer(x["hashes"], "<u4").astype(np.uint64) | np.uint64(x["range"]) << np.uint64(32) for x in row["back"]]
+            kept = np.flatnonzero(np.isin(_address(hashes, ranges), np.concatenate(back)))
+            number = np.full(len(hashes) + 1, -1)  # the last entry serves -1
+            number[kept] = np.arange(len(kept))
+            names = [phrases[a] + b" " + phrases[b].rsplit(b" ", 1)[-1] if joined else phrases[a] for a, b in parts[:, kept].T.tolist()]
+            cells = number[cells]
+            apart = (cells >= 0) | (np.concatenate([[0], cells[:-1]]) >= 0)  # one -1 is enough between phrases
+            yield _row(row["block"], row["lang"], row["words"], cells[apart], names, counts[kept])
+
+    return extend
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -109,21 +166,20 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_co
 
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNDETERMINED)).alias("lang"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
-    relation = stored(texts.mapInArrow(_single_words, _WORDS), "occurrences-1")
+    relation = stored(texts.mapInArrow(_single_words, _RELATION), "occurrences")
     totals = relation.groupBy("lang").agg(F.sum("words").alias("n"))
-    found = []
+    ranges = 1 + (relation.agg(F.sum("words")).first()[0] or 0) // RANGE_WORDS
+    found = None
     for words in range(1, longest + 1):
-        frequent = stored(_frequent(relation, least), f"frequent-{words}")
-        found.append(frequent.select("lang", "phrase", F.lit(words).alias("words"), "n").distinct())
-        if words < longest:
-            kept = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "phrase")).alias("kept"))
-            pairs = relation.select("block", "lang", "cells").join(kept, "block").select(
-                "block", "lang", "cells", F.col("kept.number").alias("numbers"), F.col("kept.phrase").alias("phrases"))
-            relation = stored(pairs.mapInArrow(_joined_neighbours, _WORDS), f"occurrences-{words + 1}")
-    counted = found[0]
-    for more in found[1:]:
-        counted = counted.union(more)
-    return stored(counted, "counts"), totals
+        sent = relation.mapInArrow(_offered(words > 1, ranges), "range int, block long, hashes binary, counts binary")
+        back = (sent.groupBy("range").applyInArrow(_returned(least), "range int, block long, hashes binary")
+                .groupBy("block").agg(F.collect_list(F.struct("range", "hashes")).alias("back")))
+        relation = stored(relation.join(back, "block").mapInArrow(_extended(words > 1, ranges), _RELATION), f"occurrences-{words}")
+        exact = (relation.select("lang", F.inline(F.arrays_zip(F.split("phrases", "\n"), "counts")).alias("phrase", "n"))
+                 .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                 .select("lang", "phrase", F.lit(words).alias("words"), "n"))
+        found = exact if found is None else found.union(exact)
+    return stored(found, "counts"), totals
 
 
 def _part(start: Column, size: Column) -> Column:
