@@ -19,7 +19,8 @@ from tessera.functions.records import (parse_access_logs, parse_event_envelopes,
                                        parse_log_envelopes, parse_rating_lines)
 from tessera.functions.timefmt import parse_utc_datetime, utc_day
 from tessera.plans.events import pair_total, running_totals, valid_events
-from tessera.plans.logs import JOIN_COLUMNS, per_interval_feed_counts, request_counts, three_feed_join
+from tessera.plans.logs import (JOIN_COLUMNS, daily_figures, per_interval_feed_counts, request_counts, three_feed_join,
+                                traffic_totals)
 from tessera.session import new_work_dir
 from tessera.sources.streams import as_envelopes, watch_text_lines
 from tessera.sources.tables import stream_table
@@ -317,6 +318,16 @@ def request_history_build(spark: SparkSession, data_dir: str, store_dir: str | N
                            store_dir or new_work_dir(spark, "request-history"))
 
 
+def traffic_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Requests, errors, bytes, clients and response sizes by day and feed, with totals.
+
+    Each batch stores the figures of its own requests.  Running again with the same folder adds what
+    is new, and totals come from the stored figures, so old requests are never read again."""
+    d = store_dir or new_work_dir(spark, "traffic")
+    stored = jobs.stage_batches(_logs(spark, data_dir), daily_figures, f"{d}/figures", f"{d}/checkpoint")
+    return traffic_totals(stored.read(spark, "day date, source int, requests long, errors long, bytes long, clients binary, sizes binary"))
+
+
 def log_batch_archive(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
     """Valid log rows archived as JSON lines, one folder per arrival interval, read back."""
     d = new_work_dir(spark, "log-batch-archive")
