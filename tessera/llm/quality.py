@@ -1,24 +1,27 @@
 """Document quality by co-training on two views.
 
 One classifier sees the text, the other only what is known about the page: its source, language
-and length.  In each round both are trained, each labels rows of an unlabelled pool, and the
-labels that it is sure of join the other's training rows.  In the end both are calibrated on
-labelled rows that neither has seen, and their scores are combined for every document.
+and length.  In each round both are trained and score all unlabelled documents, and those that one is
+surest of join the other's training rows.  In the end both are calibrated on labelled rows that
+neither has seen, and their scores are combined for every document.
+
+Words are counted once and stored; rounds read the stored numbers.  Only the labelled rows and
+the few surest documents of each round reach the driver, where the classifiers are trained.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.chunks import ChunkCache, arrow_column, slices, spans, sums, worker_cache
-from tessera.session import ship_package
+from tessera.session import new_work_dir, ship_package
 
 SAMPLE_ROWS = 4000
 ROUNDS = 5
@@ -121,8 +124,9 @@ def _probability(logits: np.ndarray) -> np.ndarray:
 class QualityModel:
     """The two classifiers and their calibration."""
 
-    def __init__(self, labelled: pd.DataFrame, pool: pd.DataFrame, rounds: int = ROUNDS, sure: float = SURE, added: int = ADDED_ROWS) -> None:
-        """``labelled`` and ``pool`` have ``words``, ``shape`` and ``metadata``; the first a ``label`` of 0 or 1."""
+    def __init__(self, labelled: pd.DataFrame, surest: Callable[[QualityModel], pd.DataFrame], rounds: int = ROUNDS) -> None:
+        """``labelled`` has ``words``, ``shape``, ``metadata`` and a ``label`` of 0 or 1.  ``surest`` gives such
+        rows for the model as it is, labelled by it, with the ``view`` (0 or 1) that is sure of each."""
         self.text, self.metadata = Logistic(WORDS, SHAPES), Logistic(METADATA, 0)
         self.calibration = [(1.0, 0.0), (1.0, 0.0)]
         self.mixture = np.array([1.0, 0.0, 0.0])
@@ -136,14 +140,9 @@ class QualityModel:
             for k, view in enumerate(views):
                 rows = pd.concat([known, extra[k]]) if len(extra[k]) else known
                 view.fit(*self._view(rows, k), rows["label"].to_numpy(float))
-            if not len(pool):
-                break
             self._calibrate(unseen)
-            found = [_probability(a * view.logits(*self._view(pool, k)) + b) for k, (view, (a, b)) in enumerate(zip(views, self.calibration))]
-            for k, p in enumerate(found):  # what one view is sure of teaches the other
-                surest = np.concatenate([np.argsort(-p, kind="stable")[:added], np.argsort(p, kind="stable")[:added]])
-                surest = np.unique(surest[np.maximum(p, 1 - p)[surest] >= sure])
-                extra[1 - k] = pool.iloc[surest].assign(label=(p[surest] > 0.5).astype(int))
+            found = surest(self)
+            extra = [found[found["view"] == 1 - k] for k in range(2)]  # what one view is sure of teaches the other
         raw = self._calibrate(unseen)
         if len(unseen):
             both = Logistic(0, 2)
@@ -199,23 +198,44 @@ def _sample(rows: DataFrame, count: int, n: int, salt: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1_000_000)) < share).limit(n + n // 10)
 
 
+def _surest(rows: DataFrame, model: QualityModel, sure: float, added: int) -> pd.DataFrame:
+    """Of all rows, the ``added`` that each view of the model is surest to keep, and as many that it
+    is surest not to keep, if it is ``sure`` of them."""
+    @arrow_column("array<double>")
+    def scores(words: pa.Array, shape: pa.Array, metadata: pa.Array) -> pa.Array:
+        columns = [[x.values.to_numpy() for x in column] for column in (words, shape, metadata)]
+        found = model.scores(columns[0], np.stack(columns[1]), columns[2])[:, :2] if len(words) else np.empty((0, 2))
+        return pa.array([*found], pa.list_(pa.float64()))
+
+    seen = rows.select("id", F.posexplode(scores("words", "shape", "metadata")).alias("view", "p"))
+    surety = F.greatest("p", 1 - F.col("p"))
+    first = Window.partitionBy("view", "label").orderBy(F.desc(surety), "id")
+    chosen = (seen.where(surety >= sure).withColumn("label", (F.col("p") > 0.5).cast("int"))
+              .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= added).select("id", "view", "label"))
+    return (rows.join(F.broadcast(chosen), "id").toPandas()  # at most four times ``added`` rows
+            .drop_duplicates(["id", "view"]).sort_values(["view", "id"], ignore_index=True))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                categories: tuple[str, ...] = ("source", "lang"), size_col: str = "n_chars", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+                categories: tuple[str, ...] = ("source", "lang"), size_col: str = "n_chars", sample_rows: int = SAMPLE_ROWS,
+                sure: float = SURE, added: int = ADDED_ROWS) -> QualityModel:
     """Learn from ``labels`` (the id column and ``label``, 1 for documents to keep, 0 for others).
 
-    ``sample_rows`` bounds both the labelled rows and the pool of unlabelled ones; rows are drawn
-    by a hash of their id.  Labels that are null or have no document are left out.
+    ``sample_rows`` bounds the labelled rows, which are drawn by a hash of their id.  Every other
+    document that has an id can teach.  Labels that are null or have no document are left out, and
+    of repeated ones one counts.  Without labels the model tells nothing.
     """
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), metadata_numbers([*categories], size_col).alias("metadata"))
+    spark = docs.sparkSession
+    ship_package(spark)
     known = labels.where(F.col("label").isNotNull()).select(F.col(id_col).alias("id"), "label").dropDuplicates(["id"])
+    path = new_work_dir(spark, "quality-features")
+    (docs.select(F.col(id_col).alias("id"), metadata_numbers([*categories], size_col).alias("metadata"), _features()(text_col).alias("features"))
+     .where("id is not null").select("id", "metadata", "features.*").write.option("compression", "zstd").parquet(path))
+    rows = spark.read.parquet(path)
     chosen = F.broadcast(_sample(known, known.count(), sample_rows, "labelled"))  # at most a tenth over sample_rows
-    features = _features()("text").alias("features")
-    columns = ("features.words", "features.shape", "metadata")
-    labelled = rows.join(chosen, "id").select("id", "label", "metadata", features).select("id", "label", *columns).toPandas()
-    pool = _sample(rows, docs.count(), sample_rows, "pool").select("id", "metadata", features).select("id", *columns).toPandas()
-    return QualityModel(labelled.sort_values("id", ignore_index=True),
-                        pool[~pool["id"].isin(labelled["id"])].sort_values("id", ignore_index=True))
+    labelled = rows.join(chosen, "id").toPandas().drop_duplicates("id").sort_values("id", ignore_index=True)
+    others = rows.join(chosen, "id", "left_anti")
+    return QualityModel(labelled, lambda model: _surest(others, model, sure, added))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", categories: tuple[str, ...] = ("source", "lang"),

@@ -9,7 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import html_text, secret_scan
+from tessera.llm import html_text, quality, secret_scan
 
 LIMIT = 60
 
@@ -56,3 +56,31 @@ def test_only_headings_before_the_article_stay():
 def test_the_text_column_replaces_one_of_its_name(spark):
     rows = spark.createDataFrame([("<p>a", "old"), (None, "old"), ("<p>a", None)], "html string, text string")
     assert [r.text for r in html_text.extract_text(rows).collect()] == ["a", "", "a"]
+
+
+def test_every_unlabelled_document_can_teach(spark):
+    """One rare word marks bad documents that have no label; all texts are made up."""
+    draw = random.Random(2)
+    good, bad = ["river stone garden", "window letter morning"], ["buy cheap pills", "win money now"]
+    rows = [(k, f"{draw.choice(good if k % 2 else bad)} {draw.choice('abcdefgh')}", "a" if k % 2 else "b", "en", 20) for k in range(600)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, "x", None, None, None), (9999, None, "a", None, None)],
+                                 "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)] + [(3, 1), (5, None), (77777, 1)], "doc_id long, label int")
+    taught = []
+    surest = quality._surest
+
+    def watched(*arguments):
+        taught.append(surest(*arguments))
+        return taught[-1]
+
+    quality._surest = watched
+    try:
+        model = quality.fit_quality(docs, labels, sure=0.6, added=30)
+    finally:
+        quality._surest = surest
+    assert len(taught) == quality.ROUNDS and all(0 < len(x) <= 120 and x["id"].min() >= 200 for x in taught)
+    scored = {r.doc_id: r.quality.score for r in quality.score_quality(docs, model).collect()}
+    assert sum((scored[k] > 0.5) == bool(k % 2) for k in range(200, 600)) >= 380
+    nothing = quality.fit_quality(docs, labels.where("false"))
+    assert {r.quality.score for r in quality.score_quality(docs.limit(5), nothing).collect()} == {0.5}
+    assert quality.score_quality(docs.where("false"), model).count() == 0
