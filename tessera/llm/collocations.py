@@ -149,6 +149,33 @@ def _extended(joined: bool, ranges: int):
     return extend
 
 
+def _named(ranges: int):
+    """The phrases of each block by ranges of their hashes, with their names and counts."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            phrases, counts = np.array(row["phrases"].encode().split(b"\n"), object), np.array(row["counts"])
+            own = np.fromiter((xxhash.xxh64_intdigest(x) % ranges for x in phrases), np.int64, len(phrases))
+            for k in np.unique(own).tolist():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["lang"]]), pa.array([k], pa.int32()), pa.array([b"\n".join(phrases[own == k]).decode()]),
+                     pa.array([counts[own == k].astype("<u4").tobytes()], pa.binary())], ["lang", "range", "phrases", "counts"])
+
+    return send
+
+
+def _counted(least: int):
+    """The exact counts of the phrases of a range, of those that reach ``least``."""
+    def add(sent: pa.Table) -> pa.Table:
+        names = pa.array([x for phrases in sent["phrases"].to_pylist() for x in phrases.split("\n")]).dictionary_encode()
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in sent["counts"]])
+        n = np.bincount(names.indices.to_numpy(), counts).astype(np.int64)
+        enough = pa.array(n >= least)
+        return pa.table({"lang": pa.array([sent["lang"][0].as_py()] * int((n >= least).sum()), pa.string()),
+                         "phrase": names.dictionary.filter(enough), "n": pa.array(n).filter(enough)})
+
+    return add
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur ``least`` times or more in a language:
     ``lang``, ``phrase``, ``words``, ``n``; and the number of all words by ``lang``.
@@ -175,8 +202,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_co
         back = (sent.groupBy("range").applyInArrow(_returned(least), "range int, block long, hashes binary")
                 .groupBy("block").agg(F.collect_list(F.struct("range", "hashes")).alias("back")))
         relation = stored(relation.join(back, "block").mapInArrow(_extended(words > 1, ranges), _RELATION), f"occurrences-{words}")
-        exact = (relation.select("lang", F.inline(F.arrays_zip(F.split("phrases", "\n"), "counts")).alias("phrase", "n"))
-                 .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        exact = (relation.where("phrases != ''").mapInArrow(_named(ranges), "lang string, range int, phrases string, counts binary")
+                 .groupBy("lang", "range").applyInArrow(_counted(least), "lang string, phrase string, n long")
                  .select("lang", "phrase", F.lit(words).alias("words"), "n"))
         found = exact if found is None else found.union(exact)
     return stored(found, "counts"), totals
