@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -39,3 +39,8 @@ def parse_unix_seconds(text: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def microseconds(spark: SparkSession, span: str) -> int:
+    """The length of a span such as "10 minutes"."""
+    return spark.range(1).select(F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {span}"))).first()[0]

@@ -26,6 +26,7 @@ from tessera.sources.streams import as_envelopes, watch_text_lines
 from tessera.sources.tables import stream_table
 from tessera.streaming import jobs
 from tessera.streaming.alerts import bursts
+from tessera.streaming.follow_ups import follow_ups
 
 DEFAULT_LOOKUP = [("event1", 3), ("event2", 7)]
 
@@ -282,6 +283,17 @@ def client_error_alerts(spark: SparkSession, data_dir: str, min_errors: int = 3,
     return stored.toDF("ip", "feed_offset", "alerted_at", "first_error_at", "paths")
 
 
+def event_follow_ups(spark: SparkSession, data_dir: str, first: int = 1, second: int = 2, within: str = "10 minutes", max_delay: str = "6 hours",
+                     store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """For every event of one feed the first of the same name that follows on another, null if none does.
+    Running again with the same folder goes on where the last run stopped."""
+    d = store_dir or new_work_dir(spark, "follow-ups")
+    events = _events(spark, data_dir, [first, second], files_per_batch=files_per_batch)
+    path = jobs.append_to_table(follow_ups(events, first, second, within, max_delay), f"{d}/found", f"{d}/checkpoint", state_store=jobs.ROCKSDB)
+    stored = spark.read.schema("event string, dt timestamp, followed_at timestamp").parquet(path)
+    return stored.groupBy("event", "dt").agg(F.min("followed_at").alias("followed_at"))
+
+
 REQUEST = ("ip", "requested_at", "path", "status", "bytes_sent", "agent")
 
 

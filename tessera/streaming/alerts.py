@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from tessera.functions.timefmt import microseconds
 from tessera.session import ship_package
 
 OUTPUT = "key string, position long, at long, first_at long, labels long"
@@ -64,8 +65,7 @@ def bursts(events: DataFrame, key: str, time: str, position: str, label: str, le
     Events are ordered by time, then position, within a batch; ``disorder`` is how far behind the
     latest one a batch may still start.  Needs the RocksDB state store."""
     ship_package(events.sparkSession)
-    microseconds = events.sparkSession.range(1).select(F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {span}"))).first()[0]
     rows = events.withWatermark(time, disorder).select(
         F.col(key).alias("key"), F.col(time), F.unix_micros(time).alias("at"), F.col(position).alias("position"), F.col(label).alias("label"))
-    found = rows.groupBy("key").transformWithStateInPandas(BurstDetector(least, microseconds), OUTPUT, "append", "EventTime")
+    found = rows.groupBy("key").transformWithStateInPandas(BurstDetector(least, microseconds(events.sparkSession, span)), OUTPUT, "append", "EventTime")
     return found.withColumns({c: F.timestamp_micros(c) for c in ("at", "first_at")})
