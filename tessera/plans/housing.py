@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import regression
+from tessera.operators import comparison, regression
 from tessera.operators.relational import multiples_of
 from tessera.operators.stats import numeric_columns, profile, target_correlation
+from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 DEFAULT_FEATURES = ("nox", "rm", "dis", "rad", "tax", "ptratio", "b")
@@ -135,6 +137,28 @@ def housing_linreg_holdout_metrics(spark: SparkSession, data_dir: str, seed: int
     return regression.error_metrics(housing_linreg_predict(spark, data_dir, seed, csv_path), "n_test")
 
 
+def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42, store_dir: str | None = None) -> DataFrame:
+    """For every tract the home value as estimated by a mean, a linear model and decision trees that have
+    not seen it.  The model with the lower error is fitted to all tracts and saved in ``model``
+    below the folder."""
+    d = store_dir or new_work_dir(spark, "housing-models")
+    housing = load_housing(spark, data_dir).dropDuplicates(["tract_id"])
+    columns = [c for c in numeric_columns(housing) if c not in ("tract_id", LABEL)]
+    fold = (F.pmod(F.xxhash64(F.lit(seed), "tract_id"), F.lit(folds)) + 1).cast("int")
+    housing.select("tract_id", LABEL, fold.alias("fold"), *(F.col(c).cast("double") for c in columns)).write.parquet(f"{d}/tracts")
+    tracts = spark.read.parquet(f"{d}/tracts")
+    models = {"linear_estimate": (LinearRegression(featuresCol="vector", labelCol=LABEL, maxIter=10, regParam=0.3, elasticNetParam=0.8), DEFAULT_FEATURES),
+              "tree_estimate": (RandomForestRegressor(featuresCol="vector", labelCol=LABEL, numTrees=30, maxDepth=8, seed=seed), columns)}
+    comparison.estimates_of_unseen(tracts, models, LABEL, folds).select(
+        "tract_id", LABEL, "fold", "mean_estimate", *models).write.parquet(f"{d}/estimates")
+    estimates = spark.read.parquet(f"{d}/estimates")
+    errors = estimates.agg(*(F.avg((F.col(name) - F.col(LABEL)) ** 2).alias(name) for name in models)).first().asDict()
+    if None not in errors.values():
+        best = min(errors, key=errors.get)
+        comparison.fit_estimator(tracts.where(F.col(LABEL).isNotNull()), *models[best]).write().save(f"{d}/model")
+    return estimates
+
+
 # ---------------------------------------------------------------------------------------------
 # Expected results as DuckDB SQL
 
