@@ -101,7 +101,8 @@ class Router:
             back = error @ self.weights[1].T * (inner > 0)
             slopes = [self._scaled(x).T @ back, inner.T @ error, back.sum(axis=0), error.sum(axis=0)]
             for w, slope, m, v in zip(self.weights, slopes, first, second):
-                m += 0.1 * (slope + 1e-4 * w - m)
+                slope = slope + 1e-4 * w  # in both means, or a unit that no row reaches would run away
+                m += 0.1 * (slope - m)
                 v += 0.001 * (slope ** 2 - v)
                 w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
@@ -202,6 +203,14 @@ def _search(k: int):
     return search
 
 
+def _one_of_each_id(rows: DataFrame) -> DataFrame:
+    """Of rows with the same id that with the smallest vector, a query if any of them is one.  Only
+    ids are shuffled to find repeated ones, and vectors only for those."""
+    again = rows.groupBy("id").count().where("count > 1").select("id")
+    chosen = rows.join(again, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
+    return rows.join(again, "id", "left_anti").unionByName(chosen)
+
+
 def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 10,
             parts: int = PARTS, recall: float = RECALL, sample_rows: int = SAMPLE_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` nearest vectors found for each row where ``is_query`` holds, among all others:
@@ -209,6 +218,7 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
 
     Ties go to the smaller id.  Vectors that are null or zero, hold null or non-finite
     components, or differ in length from most others take no part, nor do rows without an id.
+    Rows with the same id count as one, with the smallest of their vectors.
     Other columns are left out.  The partition is learned from ``sample_rows`` vectors, drawn by
     a hash of their ids; every vector is filed.  For larger data raise ``parts`` with it.
     """
@@ -219,7 +229,7 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    rows = rows.where(F.size("vector") == sizes["size"])
+    rows = _one_of_each_id(rows.where(F.size("vector") == sizes["size"]))
     share = min(1.0, 1.2 * sample_rows / sizes["count"])
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("vector").limit(sample_rows).toArrow()
     sample = drawn if drawn.num_rows else rows.select("vector").limit(1).toArrow()
