@@ -32,6 +32,7 @@ SHAPES = 6
 METADATA = 1 << 12
 # Scripts written without spaces between words; each of their letters counts as a word.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_FIRST_UNSPACED = "\u0e00"  # no character before this one belongs to them
 _WORD = regex.compile(rf"(?:(?![{_UNSPACED}])\p{{L}})+|\p{{L}}")
 
 
@@ -50,6 +51,13 @@ class WordCache(ChunkCache):
     def learn(self, chunks: list[str], special: list[bool]) -> None:
         words, lengths, shapes = [], [], []
         for chunk in chunks:
+            word = chunk.removeprefix(" ")
+            if word.isalpha() and (word.isascii() or max(word) < _FIRST_UNSPACED):  # most chunks: one plain word
+                size = len(word)
+                words.append(word.lower())
+                lengths.append(1)
+                shapes.append((size, size, size > 1 and word.isupper(), 0, 1))
+                continue
             before, shape = len(words), [0, 0, 0, 0, 0]
             for run in chunk.split():
                 found = _WORD.findall(run)
