@@ -81,3 +81,19 @@ def assert_same(spark_df, expected_rows, columns=None):
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"{x} != {y}"
+
+
+def shuffled_rows(df) -> int:
+    """Run a query and count the rows that it sends between tasks."""
+    df.collect()
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name.startswith("AdaptiveSparkPlan"):
+            return count(node.executedPlan())
+        if "QueryStage" in name:
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(count(children.apply(k)) for k in range(children.size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
