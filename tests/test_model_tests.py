@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tessera.plans.housing import housing_model_comparison
 from tessera.plans.movies import ratings_typed_load
 from tessera.plans.recommend import recommender_next_movie_test
 from tessera.sources.tables import read_table
+from tests.conftest import shuffled_rows
 
 
 def test_places_of_held_movies(spark, sf001, monkeypatch):
@@ -49,6 +52,22 @@ def test_places_of_held_movies(spark, sf001, monkeypatch):
         assert better[0] < row.model_rank <= better[1] + 1
 
 
+def test_places_in_a_large_catalog(spark):
+    draw = np.random.default_rng(2)
+    sides = [draw.normal(size=(n, 3)) for n in (3000, 30_000)]
+    users, movies = (spark.createDataFrame([(k, f) for k, f in enumerate(side.tolist())], "id int, features array<double>") for side in sides)
+    held = spark.range(3000).selectExpr("cast(id as int) user_id", "cast(id * 7 as int) held_movie_id")
+    train = spark.range(30_000).selectExpr("cast(id % 3000 as int) user_id", "cast((id * 11 + 1) % 30000 as int) movie_id")
+    found = recommender.held_places(held, train, SimpleNamespace(userFactors=users, itemFactors=movies))
+    rated = {(r.user_id, r.movie_id) for r in train.collect()}
+    scores = sides[0] @ sides[1].T
+    for user, movie in rated:
+        scores[user, movie] = -np.inf
+    places = {r.user_id: r.model_rank for r in found.where("user_id % 10 = 0").collect()}
+    assert places == {u: 1 + int((np.delete(scores[u], 7 * u) > sides[0][u] @ sides[1][7 * u]).sum()) for u in range(0, 3000, 10)}
+    assert shuffled_rows(found) < 160_000
+
+
 def test_estimates_of_unseen_tracts(spark, sf01, scratch):
     rows = housing_model_comparison(spark, sf01, store_dir=f"{scratch}/run").collect()
     values = dict(map(tuple, read_table(spark, sf01, "housing").select("tract_id", "medv").distinct().collect()))
