@@ -8,7 +8,9 @@ cut by a slower pattern.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,17 +35,18 @@ def arrow_column(kind: str | DataType) -> Callable:
     return lambda function: arrow_udf(function, kind).asNondeterministic()
 
 
-class Numbering(dict):
-    """Numbers keys in the order in which they are first asked for; ``new`` lists the latest."""
+class Numbering(defaultdict):
+    """Numbers keys in the order in which they are first asked for."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.new: list = []
+        super().__init__(itertools.count().__next__)
+        self.listed = 0
 
-    def __missing__(self, key) -> int:
-        number = self[key] = len(self)
-        self.new.append(key)
-        return number
+    def new(self) -> list:
+        """The keys numbered since the last call, in order."""
+        keys = [*itertools.islice(self, self.listed, None)]
+        self.listed = len(self)
+        return keys
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -117,8 +120,7 @@ class ChunkCache:
             own = [self.numbered(x) for x in segments(text)] if text else []
             found += own
             counts.append(sum(map(len, own)))
-        if self.numbers.new:
-            new, self.numbers.new = self.numbers.new, []
+        if new := self.numbers.new():
             plain = [" " + x if isinstance(x, str) else x[0] for x in new]
             self.learn(plain, [isinstance(x, tuple) and len(x) == 2 for x in new])
         return np.concatenate(found), np.array(counts, np.int64)

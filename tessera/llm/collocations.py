@@ -69,7 +69,7 @@ def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 cells = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
                 cells = np.maximum(cells[cells != 1] - 2, -1)  # the end of a piece is -1; nothing stands between two spaces
                 counts = np.bincount(cells[cells >= 0], minlength=len(numbers) - 2)
-                yield _row(block, lang, int(counts.sum()), cells, numbers.new[2:], counts)
+                yield _row(block, lang, int(counts.sum()), cells, numbers.new()[2:], counts)
                 block += 1
 
 

@@ -10,6 +10,7 @@ Texts are cut into words, and distinct words are encoded once for each worker's
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ChunkCache, arrow_column, binary_array, slices, spans, sums, worker_cache
+from tessera.llm.chunks import ChunkCache, Numbering, arrow_column, binary_array, slices, spans, sums, worker_cache
 from tessera.session import ship_package
 
 # How byte-level vocabularies cut a text into words.
@@ -121,40 +122,64 @@ class MergeTable:
         return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
 
+class TokenRuns:
+    """Runs of token ids in one array, numbered in the order in which they were added."""
+
+    def __init__(self) -> None:
+        self.ids, self.starts, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered runs, one after another, and the length of each run."""
+        lengths = self.lengths[numbers]
+        return self.ids[spans(self.starts[numbers], lengths)], lengths
+
+
 class TokenCache(ChunkCache):
-    """The token ids of every chunk seen so far, in one array."""
+    """The token ids of every chunk seen so far.
+
+    Many chunks differ only in case or punctuation, so their words are kept too and outlast them.
+    """
 
     def __init__(self, table: MergeTable, words: str = BYTE_LEVEL_WORDS) -> None:
         self.table, self.words = table, regex.compile(words)
+        self.clear_words()
         super().__init__(tuple(table.special))
 
     def clear(self) -> None:
         super().clear()
-        self.ids, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
+        self.tokens = TokenRuns()
 
-    def split(self, chunk: str) -> list[str]:
-        return self.words.findall(chunk)
+    def clear_words(self) -> None:
+        self.word_numbers, self.word_tokens = Numbering(), TokenRuns()
+
+    def split(self, chunks: list[str]) -> tuple[list[str], list[int]]:
+        """The words of all chunks, and how many each chunk has."""
+        found = [self.words.findall(x) for x in chunks]
+        return [*itertools.chain.from_iterable(found)], [*map(len, found)]
 
     def learn(self, chunks: list[str], special: list[bool]) -> None:
-        words, counts = [], []
-        for chunk, whole in zip(chunks, special, strict=True):
-            found = [] if whole else self.split(chunk)
-            words += found
-            counts.append(len(found))
-        ids, sizes = self.table.encode_words([x.encode() for x in words])
-        lengths = sums(sizes, np.array(counts))
+        if len(self.word_numbers) > self.limit // 2:
+            self.clear_words()
+        words, counts = self.split(["" if whole else chunk for chunk, whole in zip(chunks, special, strict=True)])
+        numbers = np.fromiter(map(self.word_numbers.__getitem__, words), np.int64, len(words))
+        self.word_tokens.add(*self.table.encode_words([x.encode() for x in self.word_numbers.new()]))
+        ids, sizes = self.word_tokens.take(numbers)
+        lengths = sums(sizes, np.array(counts, np.int64))
         for k in np.flatnonzero(special):
             ids = np.insert(ids, int(lengths[:k].sum()), self.table.special[chunks[k]])
             lengths[k] = 1
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        self.tokens.add(ids, lengths)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in one array, and the number of tokens of each text."""
         chunks, counts = self.batch(texts)
-        lengths = self.lengths[chunks]
-        return self.ids[spans(self.starts[chunks], lengths)], sums(lengths, counts)
+        ids, lengths = self.tokens.take(chunks)
+        return ids, sums(lengths, counts)
 
 
 @functools.cache

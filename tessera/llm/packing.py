@@ -28,7 +28,7 @@ BUCKET_SHIFT = 58
 class NormalisedTokenCache(TokenCache):
     """Token ids of a tokenizer that normalises its text and drops white space.
 
-    The ``tokenizers`` library normalises each distinct chunk.
+    The ``tokenizers`` library normalises each distinct chunk, all new ones in one call.
     """
 
     def __init__(self, path: str) -> None:
@@ -37,8 +37,11 @@ class NormalisedTokenCache(TokenCache):
             steps = json.load(file)["pre_tokenizer"]["pretokenizers"]
         super().__init__(MergeTable(path), steps[0]["pattern"]["Regex"])
 
-    def split(self, chunk: str) -> list[str]:
-        return self.words.findall(self.normalize(chunk))
+    def split(self, chunks: list[str]) -> tuple[list[str], list[int]]:
+        normal = self.normalize("\0".join(chunks)).split("\0")
+        if len(normal) != len(chunks):  # a text has this character itself, or it is dropped
+            normal = [*map(self.normalize, chunks)]
+        return super().split(normal)
 
 
 def _token_ids(path: str, end_id: int):

@@ -57,6 +57,23 @@ def test_packing_keeps_every_token_once(texts):
     assert len({r.sequence_id for r in rows}) == len(rows)
 
 
+def test_words_are_encoded_once():
+    cache, encoded = packing.NormalisedTokenCache(tokenizer_path("word_bpe_49k.json")), []
+    encode = cache.table.encode_words
+    cache.table.encode_words = lambda words: encoded.extend(words) or encode(words)
+    for text in ["Hello there", "hello, THERE!", None, "there hello"]:
+        cache.encode([text])
+    assert sorted(encoded) == [b"!", b",", b"hello", b"there"]
+
+
+def test_full_caches_start_anew():
+    path = tokenizer_path("word_bpe_49k.json")
+    cache, tokenizer = packing.NormalisedTokenCache(path), Tokenizer.from_file(path)
+    cache.limit = 3
+    for text in ["one two three four", "Five, six.", "two <|endoftext|> one", "four five six seven", "one, two"]:
+        assert cache.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_tables(texts):
     none = texts.where("false")
     assert merge_rounds.encode(none, tokenizer_path("byte_bpe_50k.json")).count() == 0
